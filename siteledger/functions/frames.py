@@ -1,0 +1,16 @@
+"""Plan helpers: broadcasting only tables whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast when the table has at most ``max_rows`` rows; otherwise leave it to a shuffle join.
+
+    The count runs one small job on the lookup side only. Beyond the bound, the join falls back to a
+    sort-merge join, which adaptive execution may still turn into a broadcast from runtime sizes.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.config import DEFAULT, Settings
-from siteledger.operators import classify, extract
+from siteledger.operators import classify, extract, spatial
 from siteledger.operators.extract import SITE_KEY
 from siteledger.sources.tables import InputTables
 
@@ -48,6 +48,16 @@ class SiteModel:
         """The unpublished extract with its internal key columns."""
         return extract.build_extract(self.tables.registry, self.tables.panel, self.settings)
 
+    @cached_property
+    def eligible(self) -> DataFrame:
+        """Stationary geolocated registry rows: exactly the extract's rows, without the panel fold."""
+        return extract.eligible_sites(self.tables.registry)
+
+    @cached_property
+    def assignment(self) -> DataFrame:
+        """``(id, nuts2, nuts2_method)`` for every extract site."""
+        return spatial.assign_regions(self.eligible, self.tables.regions, self.settings)
+
     @cached_property
     def sites(self) -> DataFrame:
         """Extract plus sector, status and revocation year."""

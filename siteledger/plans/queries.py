@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteledger.operators import allocation, classify, concentration, reports
+from siteledger.operators import allocation, classify, concentration, reports, spatial
 from siteledger.operators import extract as ex
 from siteledger.plans.model import SiteModel
 
@@ -166,3 +166,26 @@ def project_phaseout(spark: SparkSession, base_dir: str) -> DataFrame:
 def phaseout_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _model(spark, base_dir)
     return allocation.project_phaseout(m.sites_alloc, m.tables.phaseout, ("country",))
+
+
+# --- regions ----------------------------------------------------------------------------------
+
+
+def assign_site_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Region of every extract site: containing region, else nearest within 0.05 degrees, flagged."""
+    return _model(spark, base_dir).assignment
+
+
+def region_overlap_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return spatial.region_overlaps(m.eligible, m.tables.regions, m.settings)
+
+
+def offshore_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return spatial.offshore_candidates(m.eligible, m.tables.regions, m.settings)
+
+
+def sites_in_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return spatial.sites_in_areas(m.eligible, m.tables.areas, m.settings)
