@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.config import DEFAULT, Settings
-from siteledger.operators import classify, extract, spatial
+from siteledger.operators import classify, context, explore, exports, extract, spatial
 from siteledger.operators.extract import SITE_KEY
 from siteledger.sources.tables import InputTables
 
@@ -76,17 +76,38 @@ class SiteModel:
         )
 
     @cached_property
-    def alloc(self) -> DataFrame:
-        """``installation_id``, ``alloc_t``: largest positive report-year allocation of an extract site."""
-        y = self.settings.report_year
-        a = self.years.where((F.col("yr") == y) & F.col("alloc_max_pos").isNotNull()).select(
-            *SITE_KEY, F.col("alloc_max_pos").alias("alloc_t")
-        )
-        return a.join(self.sites.select(*SITE_KEY, "installation_id"), list(SITE_KEY), "inner").select(
-            "installation_id", "alloc_t"
-        )
+    def sites_alloc(self) -> DataFrame:
+        """Classified sites with ``alloc_t``: the largest positive report-year allocation, else NULL."""
+        return self.sites.withColumn("alloc_t", F.col(f"_a{self.settings.report_year}"))
 
     @cached_property
-    def sites_alloc(self) -> DataFrame:
-        """Classified sites with ``alloc_t`` (NULL without allocation)."""
-        return self.sites.join(self.alloc, "installation_id", "left")
+    def flat_cubes(self) -> DataFrame:
+        """Accepted statistics documents flattened to ``(source_key, geo, value)``."""
+        return context.flatten_stat_cubes(self.tables.cubes)
+
+    @cached_property
+    def inventory(self) -> DataFrame:
+        return context.national_inventory(self.flat_cubes)
+
+    @cached_property
+    def region_context(self) -> DataFrame:
+        return context.region_context(self.assignment, self.tables.regions, self.flat_cubes)
+
+    @cached_property
+    def site_attrs(self) -> DataFrame:
+        """Per-site attributes that map selections test."""
+        return explore.selection_site_attributes(self.ranked, self.assignment)
+
+    @cached_property
+    def selected(self) -> DataFrame:
+        """``(selection_id, installation_id)`` of every saved selection."""
+        return explore.select_sites(self.site_attrs, self.tables.selections, self.settings)
+
+    @cached_property
+    def kpis(self) -> DataFrame:
+        return explore.selection_kpis(self.selected, self.sites_alloc, self.tables.selections)
+
+    @cached_property
+    def site_table(self) -> DataFrame:
+        """The 45-column per-site table."""
+        return exports.site_table(self.ranked, self.assignment, self.settings)

@@ -7,8 +7,20 @@ its own lazy plan; gates that must fail before anything is published run as smal
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from siteledger.operators import allocation, classify, concentration, reports, spatial
+from pyspark.sql import functions as F
+
+from siteledger.operators import (
+    allocation,
+    classify,
+    concentration,
+    context,
+    explore,
+    exports,
+    neighbours,
+    reports,
+    search,
+    spatial,
+)
 from siteledger.operators import extract as ex
 from siteledger.plans.model import SiteModel
 
@@ -189,3 +201,165 @@ def offshore_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 def sites_in_area(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _model(spark, base_dir)
     return spatial.sites_in_areas(m.eligible, m.tables.areas, m.settings)
+
+
+# --- statistics and context -------------------------------------------------------------------
+
+
+def flatten_stat_cubes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _model(spark, base_dir).flat_cubes
+
+
+def rejected_stat_cubes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics documents that are not one-dimensional in geo, with the reason."""
+    return context.rejected_cubes(_model(spark, base_dir).tables.cubes)
+
+
+def national_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _model(spark, base_dir).inventory
+
+
+def build_region_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _model(spark, base_dir).region_context
+
+
+def region_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return context.region_coverage(m.assignment, m.region_context)
+
+
+def regional_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return context.regional_intensity(m.extract, m.assignment, m.region_context)
+
+
+def national_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return context.national_share(m.extract, m.inventory)
+
+
+def country_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer figures for every registry country, with its share of the national inventory."""
+    m = _model(spark, base_dir)
+    cards = explore.group_cards(m.sites_alloc, "country")
+    share = context.national_share(m.extract, m.inventory).select(
+        "country", "inventory_mt", F.col("share_pct").alias("national_share_pct")
+    )
+    return cards.join(share, "country", "left")
+
+
+def region_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer figures for every region holding sites, with its intensities."""
+    m = _model(spark, base_dir)
+    a = m.assignment.select(F.col("id").alias("installation_id"), "nuts2")
+    cards = explore.group_cards(m.sites_alloc.join(a, "installation_id", "inner"), "nuts2")
+    intensity = context.regional_intensity(m.extract, m.assignment, m.region_context).select(
+        "nuts2", "t_per_inhabitant", "t_per_meur_gdp"
+    )
+    return cards.join(intensity, "nuts2", "left")
+
+
+# --- selections and explorer ------------------------------------------------------------------
+
+
+def select_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _model(spark, base_dir).selected
+
+
+def selection_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _model(spark, base_dir).kpis
+
+
+def breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return explore.breakdown(m.selected, m.site_attrs)
+
+
+def compare_selections(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return explore.compare_selections(m.kpis, m.tables.comparisons)
+
+
+def compare_breakdowns(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return explore.compare_breakdowns(explore.breakdown(m.selected, m.site_attrs), m.tables.comparisons)
+
+
+def viewport(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return explore.viewport(m.selected, m.extract, m.tables.selections, m.settings)
+
+
+def selection_yearly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return explore.selection_yearly_series(m.selected, m.scoped_years, m.settings)
+
+
+def selection_top_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return explore.selection_top_sites(m.selected, m.sites, m.settings)
+
+
+def export_selection_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selection, the 45-column rows of its sites (the rows the CSV export writes)."""
+    m = _model(spark, base_dir)
+    rows = m.selected.join(m.site_table.withColumnRenamed("id", "installation_id"), "installation_id", "inner")
+    return rows.select("selection_id", F.col("installation_id").alias("id"), *exports.SITE_TABLE_COLUMNS[1:])
+
+
+def search_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    ents = search.entities(m.extract, m.assignment, m.tables.regions)
+    return search.search_entities(ents, m.tables.terms, m.settings)
+
+
+def operator_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    return explore.operator_portfolio(_model(spark, base_dir).extract)
+
+
+def site_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return explore.site_cards(m.sites_alloc, m.settings)
+
+
+def concentration_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return concentration.concentration_by_country(explore.ranked_in_country(m.extract, m.settings), m.settings)
+
+
+# --- exports ----------------------------------------------------------------------------------
+
+
+def build_site_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _model(spark, base_dir).site_table
+
+
+def marker_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.marker_metrics(_model(spark, base_dir).site_table)
+
+
+def point_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _model(spark, base_dir).site_table
+    return exports.point_features(t, exports.marker_metrics(t))
+
+
+# --- neighbourhoods ---------------------------------------------------------------------------
+
+
+def neighbour_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return neighbours.neighbour_pairs(_model(spark, base_dir).eligible)
+
+
+def neighbour_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return neighbours.neighbour_counts(m.extract, neighbours.neighbour_pairs(m.eligible, m.settings))
+
+
+def industrial_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return neighbours.industrial_clusters(m.extract, neighbours.neighbour_pairs(m.eligible, m.settings))
+
+
+def coordinate_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return neighbours.coordinate_outliers(m.eligible, m.settings)
