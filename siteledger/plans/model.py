@@ -21,9 +21,20 @@ from siteledger.sources.tables import InputTables
 class SiteModel:
     """The derived tables of one registry, panel and context inputs."""
 
-    def __init__(self, tables: InputTables, settings: Settings = DEFAULT):
+    def __init__(
+        self,
+        tables: InputTables,
+        settings: Settings = DEFAULT,
+        extract: DataFrame | None = None,
+        assignment: DataFrame | None = None,
+    ):
+        """``extract`` and ``assignment`` replace the derived tables, e.g. with published ones read back."""
         self.tables = tables
         self.settings = settings
+        if extract is not None:
+            self.__dict__["extract"] = extract
+        if assignment is not None:
+            self.__dict__["assignment"] = assignment
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base: str, settings: Settings = DEFAULT) -> "SiteModel":

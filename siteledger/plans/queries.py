@@ -16,13 +16,19 @@ from siteledger.operators import (
     context,
     explore,
     exports,
+    hotspots,
     neighbours,
     reports,
     search,
     spatial,
+    yearly,
 )
 from siteledger.operators import extract as ex
+from siteledger.plans import pipeline, summary
 from siteledger.plans.model import SiteModel
+from siteledger.session import run_folder
+from siteledger.sources.tables import InputTables
+from siteledger.streaming import panel_streams
 
 
 def _model(spark: SparkSession, base_dir: str) -> SiteModel:
@@ -363,3 +369,62 @@ def industrial_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def coordinate_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _model(spark, base_dir)
     return neighbours.coordinate_outliers(m.eligible, m.settings)
+
+
+# --- streams ----------------------------------------------------------------------------------
+
+
+def stream_site_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-site profiles kept current while the panel file is read as a stream."""
+    run = run_folder(spark, "site-profiles")
+    return panel_streams.run_site_profiles(
+        spark, base_dir, f"{run}/state", f"{run}/changelog", pattern="installation_years*.parquet"
+    )
+
+
+def stream_yearly_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-year panel totals kept current while the panel file is read as a stream."""
+    run = run_folder(spark, "yearly-totals")
+    return panel_streams.run_yearly_totals(
+        spark, base_dir, f"{run}/state", f"{run}/changelog", pattern="installation_years*.parquet"
+    )
+
+
+# --- pipeline, documents and planned views ----------------------------------------------------
+
+
+def build_summary_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summary document as one row of nested sections."""
+    return summary.summary_document(spark, _model(spark, base_dir))
+
+
+def build_context_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The region context document as one row."""
+    return summary.context_document(spark, _model(spark, base_dir))
+
+
+def reconcile_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the map layer, site table and assignment against the extract; raises on a mismatch."""
+    m = _model(spark, base_dir)
+    report = pipeline.reconcile_counts(
+        m.extract,
+        {"map_layer": classify.map_layer(m.ranked), "site_table": m.site_table, "assignment": m.assignment},
+    )
+    pipeline.gate_reconcile(report)
+    return report
+
+
+def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole pipeline into a fresh run folder; one row per published output with its rows."""
+    run = run_folder(spark, "full-refresh")
+    result = pipeline.full_refresh(spark, InputTables.from_dir(spark, base_dir), run)
+    return pipeline.published_outputs(spark, result)
+
+
+def hotspot_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hotspots.hex_cells(_model(spark, base_dir).sites)
+
+
+def yearly_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = _model(spark, base_dir)
+    return yearly.yearly_status(m.scoped_years, m.sites, m.settings)
