@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from siteledger.config import DEFAULT, Settings
 from siteledger.operators import classify, context, explore, exports, extract, spatial
 from siteledger.operators.extract import SITE_KEY
+from siteledger.session import ensure_checkpoint_dir
 from siteledger.sources.tables import InputTables
 
 
@@ -27,23 +28,36 @@ class SiteModel:
         settings: Settings = DEFAULT,
         extract: DataFrame | None = None,
         assignment: DataFrame | None = None,
+        materialize: bool = False,
     ):
-        """``extract`` and ``assignment`` replace the derived tables, e.g. with published ones read back."""
+        """``extract`` and ``assignment`` replace the derived tables, e.g. with published ones read back.
+
+        With ``materialize`` the extract and the assignment are written once to the session's shared
+        checkpoint folder (``checkpoint()``), so a job that reads them several times (gates, ranking
+        cut points, scalar subqueries) folds the panel once, and a lost executor does not refold it.
+        """
         self.tables = tables
         self.settings = settings
+        self.materialize = materialize
         if extract is not None:
             self.__dict__["extract"] = extract
         if assignment is not None:
             self.__dict__["assignment"] = assignment
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, base: str, settings: Settings = DEFAULT) -> "SiteModel":
-        return cls(InputTables.from_dir(spark, base), settings)
+    def from_dir(cls, spark: SparkSession, base: str, settings: Settings = DEFAULT, materialize: bool = False) -> "SiteModel":
+        return cls(InputTables.from_dir(spark, base), settings, materialize=materialize)
 
     @property
     def spark(self) -> SparkSession:
         return self.tables.spark
 
+    def _kept(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def clean(self) -> DataFrame:
         """Panel rows with the sentinel cleaned to NULL."""
@@ -57,7 +71,7 @@ class SiteModel:
     @cached_property
     def extract(self) -> DataFrame:
         """The unpublished extract with its internal key columns."""
-        return extract.build_extract(self.tables.registry, self.tables.panel, self.settings)
+        return self._kept(extract.build_extract(self.tables.registry, self.tables.panel, self.settings))
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -67,7 +81,7 @@ class SiteModel:
     @cached_property
     def assignment(self) -> DataFrame:
         """``(id, nuts2, nuts2_method)`` for every extract site."""
-        return spatial.assign_regions(self.eligible, self.tables.regions, self.settings)
+        return self._kept(spatial.assign_regions(self.eligible, self.tables.regions, self.settings))
 
     @cached_property
     def sites(self) -> DataFrame:

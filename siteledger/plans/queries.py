@@ -32,7 +32,8 @@ from siteledger.streaming import panel_streams
 
 
 def _model(spark: SparkSession, base_dir: str) -> SiteModel:
-    return SiteModel.from_dir(spark, base_dir)
+    """The shared tables of one input folder; the extract and assignment are materialized once."""
+    return SiteModel.from_dir(spark, base_dir, materialize=True)
 
 
 # --- extract and classification ---------------------------------------------------------------
