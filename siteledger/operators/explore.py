@@ -351,3 +351,112 @@ def ranked_in_country(sites: DataFrame, settings: Settings = DEFAULT) -> DataFra
     return rank_rows(
         emitters, [("em_2025_t", True), ("installation_id", False)], ("country",), "rank_in_country", settings=settings
     )
+
+
+# DuckDB cross-check SQL: selections resolved by brute force over every (selection, site) pair.
+def _crosscheck_sql() -> dict[str, str]:
+    from siteledger.functions.sqltext import pct
+    from siteledger.operators.classify import SITES_CTES
+    from siteledger.operators.extract import SITE_EXTRACT_CTES
+    from siteledger.operators.spatial import assignment_ctes_sql
+
+    cat = ", ".join(f"'{n}'" for n, _ in CHIP_FIELDS)
+    known = cat + ", 'min_mt', 'max_mt'"
+    attr = "CASE f.field " + " ".join(f"WHEN '{n}' THEN CAST(a.{c} AS VARCHAR)" for n, c in CHIP_FIELDS) + " END"
+    base = (
+        "WITH "
+        + SITE_EXTRACT_CTES.strip()
+        + ",\n"
+        + SITES_CTES.strip()
+        + ",\n"
+        + assignment_ctes_sql()
+        + f""",
+attrs AS (
+  SELECT r.installation_id, r.account_holder, g.nuts2, r.country, r.sector, r.status,
+         CASE WHEN rank_2025 <= 20 THEN 'Top 20' WHEN rank_2025 <= 100 THEN 'Top 100'
+              WHEN rank_2025 <= 500 THEN 'Top 500' WHEN rank_2025 IS NOT NULL THEN 'Other emitter 2025'
+              ELSE 'No 2025 emissions' END AS rank_tier,
+         r.em_2025_t, r.em_base_2021_23_t, r.change_vs_2021_23_pct, r.lat, r.lon,
+         r.installation_name, r.rc, r.iid
+  FROM ranked r LEFT JOIN assignment g ON g.id = r.installation_id),
+alloc AS (SELECT s.installation_id, max(p.alloc) AS alloc_t FROM panel p JOIN sites s ON s.rc = p.rc AND s.iid = p.iid
+          WHERE p.yr = 2025 AND p.alloc > 0 GROUP BY s.installation_id),
+chips AS (SELECT DISTINCT selection_id, field, value FROM map_selections),
+sel AS (SELECT DISTINCT selection_id FROM map_selections),
+selected AS (
+  SELECT s.selection_id, a.installation_id FROM sel s, attrs a
+  WHERE NOT EXISTS (SELECT 1 FROM chips c WHERE c.selection_id = s.selection_id AND c.field IS NOT NULL
+                    AND c.field NOT IN ({known}))
+    AND NOT EXISTS (
+      SELECT 1 FROM (SELECT DISTINCT field FROM chips c WHERE c.selection_id = s.selection_id AND c.field IN ({cat})) f
+      WHERE NOT EXISTS (SELECT 1 FROM chips c2 WHERE c2.selection_id = s.selection_id AND c2.field = f.field
+                        AND c2.value = {attr}))
+    AND (NOT EXISTS (SELECT 1 FROM chips c WHERE c.selection_id = s.selection_id AND c.field = 'min_mt')
+         OR EXISTS (SELECT 1 FROM chips c WHERE c.selection_id = s.selection_id AND c.field = 'min_mt'
+                    AND a.em_2025_t / 1e6 >= TRY_CAST(trim(c.value) AS DOUBLE)))
+    AND (NOT EXISTS (SELECT 1 FROM chips c WHERE c.selection_id = s.selection_id AND c.field = 'max_mt')
+         OR EXISTS (SELECT 1 FROM chips c WHERE c.selection_id = s.selection_id AND c.field = 'max_mt'
+                    AND a.em_2025_t / 1e6 <= TRY_CAST(trim(c.value) AS DOUBLE)))),
+kpis AS (
+  SELECT s.selection_id, count(x.installation_id) AS installations,
+         sum(a.em_2025_t) / 1e6 AS mt_2025,
+         {pct('sum(a.em_2025_t)', '(SELECT sum(em_2025_t) FROM sites)')} AS share_pct,
+         {pct('sum(a.em_2025_t) FILTER (WHERE a.change_vs_2021_23_pct IS NOT NULL) - sum(a.em_base_2021_23_t) FILTER (WHERE a.change_vs_2021_23_pct IS NOT NULL)',
+              'sum(a.em_base_2021_23_t) FILTER (WHERE a.change_vs_2021_23_pct IS NOT NULL)')} AS change_pct,
+         sum(al.alloc_t) / 1e6 AS alloc_mt,
+         {pct('sum(al.alloc_t)', 'sum(a.em_2025_t)')} AS coverage_pct,
+         count(*) FILTER (WHERE a.status = 'closed') AS closures
+  FROM sel s LEFT JOIN selected x USING (selection_id)
+  LEFT JOIN attrs a ON a.installation_id = x.installation_id
+  LEFT JOIN alloc al ON al.installation_id = x.installation_id
+  GROUP BY s.selection_id),
+bd AS (
+  SELECT x.selection_id, d.dimension, d.group_value, count(*) AS n, sum(a.em_2025_t) / 1e6 AS mt_2025,
+         {pct('sum(a.em_2025_t)', 'max(t.tot)')} AS share_pct
+  FROM selected x JOIN attrs a USING (installation_id)
+  JOIN (SELECT x2.selection_id, sum(a2.em_2025_t) AS tot FROM selected x2 JOIN attrs a2 USING (installation_id)
+        GROUP BY x2.selection_id) t USING (selection_id),
+  LATERAL (SELECT * FROM (VALUES ('sector', a.sector), ('country', a.country), ('holder', a.account_holder),
+                                 ('nuts2', a.nuts2)) v(dimension, group_value)) d
+  GROUP BY x.selection_id, d.dimension, d.group_value)
+"""
+    )
+    metrics = ["installations", "mt_2025", "share_pct", "change_pct", "alloc_mt", "coverage_pct", "closures"]
+    unpivot_a = " UNION ALL ".join(
+        f"SELECT c.comparison_id, '{m}' AS metric, CAST(ka.{m} AS DOUBLE) AS a_value, CAST(kb.{m} AS DOUBLE) AS b_value "
+        "FROM comparisons c JOIN kpis ka ON ka.selection_id = c.a_selection_id JOIN kpis kb ON kb.selection_id = c.b_selection_id"
+        for m in metrics
+    )
+    return {
+        "select_sites": base + "SELECT selection_id, installation_id FROM selected",
+        "selection_kpis": base + "SELECT * FROM kpis",
+        "breakdown": base + "SELECT * FROM bd",
+        "compare_selections": base + f"SELECT *, b_value - a_value AS diff FROM ({unpivot_a})",
+        "compare_breakdowns": base
+        + """SELECT c.comparison_id, b.dimension, b.group_value,
+       coalesce(sum(b.n) FILTER (WHERE side = 'a'), 0) AS a_n, coalesce(sum(b.n) FILTER (WHERE side = 'b'), 0) AS b_n,
+       max(b.mt_2025) FILTER (WHERE side = 'a') AS a_mt, max(b.mt_2025) FILTER (WHERE side = 'b') AS b_mt,
+       max(b.mt_2025) FILTER (WHERE side = 'b') - max(b.mt_2025) FILTER (WHERE side = 'a') AS diff_mt
+FROM (SELECT comparison_id, 'a' AS side, a_selection_id AS selection_id FROM comparisons
+      UNION ALL SELECT comparison_id, 'b', b_selection_id FROM comparisons) c
+JOIN bd b USING (selection_id)
+GROUP BY c.comparison_id, b.dimension, b.group_value""",
+        "viewport": base
+        + """SELECT s.selection_id, min(a.lat) AS lat_min, max(a.lat) AS lat_max, min(a.lon) AS lon_min, max(a.lon) AS lon_max,
+       count(*) FILTER (WHERE a.em_2025_t >= 0.1 * 1e6) AS drawn, count(a.installation_id) AS total
+FROM sel s LEFT JOIN selected x USING (selection_id) LEFT JOIN attrs a ON a.installation_id = x.installation_id
+GROUP BY s.selection_id""",
+        "selection_yearly_series": base
+        + """SELECT x.selection_id, p.yr AS year, CAST(sum(p.em) AS BIGINT) AS tonnes,
+       count(*) FILTER (WHERE p.em > 0) AS n_emitting, count(*) FILTER (WHERE p.ex) AS n_excluded
+FROM selected x JOIN attrs a USING (installation_id) JOIN panel p ON p.rc = a.rc AND p.iid = a.iid
+WHERE p.yr BETWEEN 2013 AND 2025 GROUP BY x.selection_id, p.yr""",
+        "selection_top_sites": base
+        + """SELECT * FROM (
+  SELECT x.selection_id, CAST(row_number() OVER (PARTITION BY x.selection_id ORDER BY a.em_2025_t DESC, a.installation_id) AS INTEGER) AS position,
+         a.installation_id, a.installation_name AS name, a.country, a.sector, a.em_2025_t / 1e6 AS mt_2025
+  FROM selected x JOIN attrs a USING (installation_id) WHERE a.em_2025_t > 0) WHERE position <= 20""",
+    }
+
+
+EXPLORE_CROSSCHECK_SQL = _crosscheck_sql()

@@ -264,3 +264,15 @@ FROM pp WHERE n_inside = 0 AND n_candidates > 0""",
 
 
 SPATIAL_CROSSCHECK_SQL = _crosscheck_sql()
+
+
+def assignment_ctes_sql() -> str:
+    """CTEs ending in ``assignment(id, nuts2, nuts2_method)``, to follow the extract CTEs."""
+    return (
+        _shape_edges_sql("nuts_regions", "nuts_id")
+        + """,
+assignment AS (
+  SELECT x.id, CASE WHEN n_inside = 1 THEN inside_key WHEN n_inside = 0 THEN nearest END AS nuts2,
+         CASE WHEN n_inside = 1 THEN 'inside' WHEN n_inside = 0 AND nearest IS NOT NULL THEN 'nearest_5km' END AS nuts2_method
+  FROM pts x LEFT JOIN pp USING (id))"""
+    )
