@@ -143,3 +143,105 @@ def national_share(sites: DataFrame, inventory: DataFrame) -> DataFrame:
     inv = inventory.groupBy("country").agg(F.max("ghg_mt_2023").alias("inventory_mt"))
     j = g.join(inv, "country", "left")
     return j.select("country", "mt_2025", "inventory_mt", pct("mt_2025", "inventory_mt").alias("share_pct"))
+
+
+# DuckDB cross-check SQL for the statistics and context jobs.
+FLATTEN_STAT_CUBES_SQL = """
+WITH docs AS (SELECT source_key, CAST(document AS JSON) AS d FROM stat_cubes),
+shape AS (
+  SELECT source_key, d, from_json(d->'id', '["VARCHAR"]') AS ids, from_json(d->'size', '["INTEGER"]') AS sizes
+  FROM docs),
+accepted AS (
+  SELECT * FROM shape
+  WHERE ids[-1] = 'time' AND len(ids) = len(sizes) AND list_contains(ids, 'geo')
+    AND len(list_filter(range(1, len(ids) + 1), lambda i: ids[i] <> 'geo' AND sizes[i] <> 1)) = 0),
+maps AS (
+  SELECT source_key,
+         CAST(d->'dimension'->'geo'->'category'->'index' AS MAP(VARCHAR, INTEGER)) AS idx,
+         CAST(d->'value' AS MAP(VARCHAR, DOUBLE)) AS vals
+  FROM accepted),
+pos AS (SELECT source_key, vals, unnest(map_entries(idx)) AS e FROM maps)
+SELECT source_key, e.key AS geo, vals[CAST(e.value AS VARCHAR)] AS value
+FROM pos WHERE map_contains(vals, CAST(e.value AS VARCHAR))"""
+
+
+def _crosscheck_sql() -> dict[str, str]:
+    from siteledger.functions.sqltext import pct, ratio
+    from siteledger.operators.classify import SITES_CTES
+    from siteledger.operators.extract import SITE_EXTRACT_CTES
+    from siteledger.operators.spatial import assignment_ctes_sql
+
+    flat = "flat AS (" + FLATTEN_STAT_CUBES_SQL.strip() + ")"
+    inv = """inventory AS (
+  SELECT CASE geo WHEN 'EL' THEN 'GR' WHEN 'UK' THEN 'GB' ELSE geo END AS country, value AS ghg_mt_2023
+  FROM flat WHERE source_key = 'ghg_national' AND length(geo) = 2)"""
+    ctx = """ctx AS (
+  SELECT u.nuts2, r.name_latn AS name, r.cntr_code AS country, g.value AS gdp_meur_2023, p.value AS pop_2024
+  FROM (SELECT DISTINCT nuts2 FROM assignment WHERE nuts2 IS NOT NULL) u
+  LEFT JOIN nuts_regions r ON r.nuts_id = u.nuts2
+  LEFT JOIN (SELECT geo, value FROM flat WHERE source_key = 'gdp_nuts2') g ON g.geo = u.nuts2
+  LEFT JOIN (SELECT geo, value FROM flat WHERE source_key = 'pop_nuts2') p ON p.geo = u.nuts2)"""
+    inten = f"""intensity AS (
+  SELECT c.nuts2, coalesce(x.sites, 0) AS sites, x.em AS em_2025_t,
+         {ratio('x.em', 'c.pop_2024')} AS t_per_inhabitant, {ratio('x.em', 'c.gdp_meur_2023')} AS t_per_meur_gdp
+  FROM ctx c LEFT JOIN (SELECT a.nuts2, count(*) AS sites, sum(s.em_2025_t) AS em
+                        FROM sites s JOIN assignment a ON a.id = s.installation_id GROUP BY a.nuts2) x USING (nuts2))"""
+    share = f"""share AS (
+  SELECT g.country, g.mt AS mt_2025, i.ghg_mt_2023 AS inventory_mt, {pct('g.mt', 'i.ghg_mt_2023')} AS share_pct
+  FROM (SELECT country, sum(em_2025_t) / 1e6 AS mt FROM sites GROUP BY country) g
+  LEFT JOIN inventory i USING (country))"""
+    alloc = """alloc AS (SELECT s.installation_id, max(p.alloc) AS alloc_t FROM panel p JOIN sites s ON s.rc = p.rc AND s.iid = p.iid
+          WHERE p.yr = 2025 AND p.alloc > 0 GROUP BY s.installation_id)"""
+
+    def cards(group: str, source: str) -> str:
+        return f"""SELECT {group}, count(*) AS installations, sum(em_2025_t) / 1e6 AS mt_2025,
+       {pct('sum(em_2025_t)', '(SELECT sum(em_2025_t) FROM sites)')} AS share_pct,
+       {pct('sum(em_2025_t) FILTER (WHERE change_vs_2021_23_pct IS NOT NULL) - sum(em_base_2021_23_t) FILTER (WHERE change_vs_2021_23_pct IS NOT NULL)',
+            'sum(em_base_2021_23_t) FILTER (WHERE change_vs_2021_23_pct IS NOT NULL)')} AS change_pct,
+       sum(alloc_t) / 1e6 AS alloc_mt, {pct('sum(alloc_t)', 'sum(em_2025_t)')} AS coverage_pct,
+       count(*) FILTER (WHERE status = 'closed') AS closures
+FROM {source} GROUP BY {group}"""
+
+    def q(*ctes: str, body: str) -> str:
+        return "WITH " + SITE_EXTRACT_CTES.strip() + ",\n" + SITES_CTES.strip() + ",\n" + ",\n".join(ctes) + "\n" + body
+
+    spatial_ctes = assignment_ctes_sql()
+    return {
+        "flatten_stat_cubes": FLATTEN_STAT_CUBES_SQL,
+        "national_inventory": "WITH " + flat + ",\n" + inv + "\nSELECT * FROM inventory",
+        "build_region_context": q(spatial_ctes, flat, ctx, body="SELECT * FROM ctx"),
+        "region_coverage": q(
+            spatial_ctes,
+            flat,
+            ctx,
+            body="""SELECT count(*) AS installations, count(nuts2) AS assigned_to_nuts2,
+       count(*) FILTER (WHERE nuts2_method = 'nearest_5km') AS assigned_by_nearest,
+       count(DISTINCT nuts2) AS regions_with_installations,
+       coalesce((SELECT list_sort(list(nuts2)) FROM ctx WHERE gdp_meur_2023 IS NULL), []) AS regions_missing_gdp,
+       coalesce((SELECT list_sort(list(nuts2)) FROM ctx WHERE pop_2024 IS NULL), []) AS regions_missing_pop
+FROM assignment""",
+        ),
+        "regional_intensity": q(spatial_ctes, flat, ctx, inten, body="SELECT * FROM intensity"),
+        "national_share": q(flat, inv, share, body="SELECT * FROM share"),
+        "country_cards": q(
+            flat,
+            inv,
+            share,
+            alloc,
+            body=f"""SELECT c.*, sh.inventory_mt, sh.share_pct AS national_share_pct
+FROM ({cards('country', 'sites s LEFT JOIN alloc USING (installation_id)')}) c LEFT JOIN share sh USING (country)""",
+        ),
+        "region_cards": q(
+            spatial_ctes,
+            flat,
+            ctx,
+            inten,
+            alloc,
+            body=f"""SELECT c.*, i.t_per_inhabitant, i.t_per_meur_gdp
+FROM ({cards('nuts2', 'sites s JOIN assignment a ON a.id = s.installation_id AND a.nuts2 IS NOT NULL LEFT JOIN alloc USING (installation_id)')}) c
+LEFT JOIN intensity i USING (nuts2)""",
+        ),
+    }
+
+
+CONTEXT_CROSSCHECK_SQL = _crosscheck_sql()

@@ -460,3 +460,45 @@ WHERE p.yr BETWEEN 2013 AND 2025 GROUP BY x.selection_id, p.yr""",
 
 
 EXPLORE_CROSSCHECK_SQL = _crosscheck_sql()
+
+
+def _cards_crosscheck_sql() -> dict[str, str]:
+    from siteledger.functions.sqltext import rnd
+    from siteledger.operators.classify import _with_sites
+
+    def rank_in(part: str) -> str:
+        return f"""CASE WHEN em_2025_t > 0 THEN CAST(row_number() OVER (PARTITION BY {part}
+               ORDER BY CASE WHEN em_2025_t > 0 THEN 0 ELSE 1 END, em_2025_t DESC, installation_id) AS INTEGER) END"""
+
+    alloc = """, alloc AS (SELECT s.installation_id, max(p.alloc) AS alloc_t FROM panel p JOIN sites s ON s.rc = p.rc AND s.iid = p.iid
+          WHERE p.yr = 2025 AND p.alloc > 0 GROUP BY s.installation_id)
+"""
+    return {
+        "site_cards": _with_sites(
+            alloc
+            + f"""SELECT installation_id AS id,
+       CASE WHEN em_2025_t > 0 AND em_2024_t > 0 THEN 100.0 * (em_2025_t - em_2024_t) / em_2024_t END AS chg_vs_2024_pct,
+       change_vs_2021_23_pct AS chg_vs_base_pct,
+       CASE WHEN alloc_t IS NOT NULL AND em_2025_t > 0 THEN 100.0 * alloc_t / em_2025_t END AS coverage_pct,
+       CAST(alloc_t - em_2025_t AS DOUBLE) AS balance_t,
+       rank_2025 AS rank, {rank_in('country')} AS rank_in_country, {rank_in('sector')} AS rank_in_sector
+FROM ranked LEFT JOIN alloc USING (installation_id)"""
+        ),
+        "concentration_by_country": _with_sites(
+            f""", r AS (SELECT country, em_2025_t, {rank_in('country')} AS rk,
+              sum(em_2025_t) OVER (PARTITION BY country) AS tot, count(*) OVER (PARTITION BY country) AS n
+       FROM sites WHERE em_2025_t > 0)
+SELECT country, CAST(k AS INTEGER) AS top_n,
+       CASE WHEN k >= max(n) THEN 100.0 ELSE {rnd('100.0 * sum(em_2025_t) FILTER (WHERE rk <= k) / max(tot)', 1)} END AS share_pct
+FROM r, (VALUES (20), (100), (500), (1000), (2000), (4000)) v(k) GROUP BY country, k"""
+        ),
+        "operator_portfolio": _with_sites(
+            """SELECT account_holder AS holder, count(*) AS plants, count(DISTINCT country) AS countries,
+       sum(em_2025_t) / 1e6 AS mt_2025,
+       arg_min(installation_id, (-em_2025_t, installation_id)) FILTER (WHERE em_2025_t > 0) AS largest_plant
+FROM sites WHERE account_holder IS NOT NULL GROUP BY account_holder"""
+        ),
+    }
+
+
+EXPLORE_CROSSCHECK_SQL.update(_cards_crosscheck_sql())
