@@ -127,3 +127,58 @@ def point_features(table: DataFrame, markers: DataFrame) -> DataFrame:
         ).alias("properties"),
     )
     return j.select("id", F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
+
+
+# DuckDB cross-check SQL for the site table and the marker metrics.
+def _crosscheck_sql() -> dict[str, str]:
+    from siteledger.functions.sqltext import mt, rnd
+    from siteledger.operators.classify import SITES_CTES
+    from siteledger.operators.extract import SITE_EXTRACT_CTES, _DECIMAL_RE
+    from siteledger.operators.spatial import assignment_ctes_sql
+
+    years = range(2013, 2026)
+    pivots = ",\n         ".join(
+        [f"max(em) FILTER (WHERE yr = {y}) AS t{y}" for y in years]
+        + [f"max(alloc) FILTER (WHERE yr = {y} AND alloc > 0) AS al{y}" for y in range(2021, 2026)]
+        + ["bool_or(ex) FILTER (WHERE yr = 2025) AS ex2025"]
+    )
+    fy = "trim(r.year_first_emissions)"
+    table = (
+        "WITH "
+        + SITE_EXTRACT_CTES.strip()
+        + ",\n"
+        + SITES_CTES.strip()
+        + ",\n"
+        + assignment_ctes_sql()
+        + f""",
+piv AS (SELECT rc, iid, {pivots} FROM panel GROUP BY rc, iid),
+site_table AS (
+  SELECT r.installation_id AS id, r.installation_name AS name, r.account_holder AS holder, r.holder_lei AS lei,
+         r.country, a.nuts2, r.city, r.postal_code, r.activity, r.activity_code, r.nace, r.permit_id, r.sector, r.status,
+         r.rank_2025 AS rank,
+         CASE WHEN regexp_full_match({fy}, '{_DECIMAL_RE}') AND abs(CAST({fy} AS DOUBLE)) < 1e9
+              THEN CAST(floor(CAST({fy} AS DOUBLE)) AS INTEGER) END AS first_year,
+         r.em_last_year AS last_year, r.revoked_year, r.n_years_with_emissions AS n_years,
+         {rnd(mt('r.em_last_value_t'), 6)} AS mt_last, {rnd(mt('r.em_2025_t'), 6)} AS mt_2025,
+         {rnd(mt('r.em_2024_t'), 6)} AS mt_2024, {rnd(mt('r.em_base_2021_23_t'), 6)} AS mt_base,
+         {rnd('r.change_vs_2021_23_pct', 1)} AS chg, {rnd(mt('p.al2025'), 6)} AS alloc_2025,
+         {", ".join(f"{rnd(mt(f'p.al{y}'), 6)} AS a{y}" for y in range(2021, 2025))},
+         p.ex2025 AS excluded_2025, {rnd('r.lat', 5)} AS lat, {rnd('r.lon', 5)} AS lon,
+         {", ".join(f"{rnd(mt(f'p.t{y}'), 6)} AS y{y}" for y in years)}
+  FROM ranked r LEFT JOIN assignment a ON a.id = r.installation_id LEFT JOIN piv p ON p.rc = r.rc AND p.iid = r.iid)
+"""
+    )
+    return {
+        "build_site_table": table + "SELECT * FROM site_table",
+        "marker_metrics": table
+        + """, drawn AS (SELECT * FROM site_table WHERE mt_2025 > 0 AND lat IS NOT NULL AND lon IS NOT NULL),
+lim AS (SELECT min(revoked_year) AS lo, max(revoked_year) AS hi FROM site_table)
+SELECT id, mt_2025 AS mt, sqrt(mt_2025 / (SELECT max(mt_2025) FROM drawn)) AS radius,
+       CASE WHEN chg IS NULL THEN -999.0 ELSE greatest(-50.0, least(50.0, chg)) END AS chg_clamped,
+       CASE WHEN revoked_year IS NULL THEN NULL WHEN lim.hi = lim.lo THEN 1
+            ELSE CAST(least(5, 1 + floor(5.0 * (revoked_year - lim.lo) / (lim.hi - lim.lo))) AS INTEGER) END AS revoked_class
+FROM drawn, lim""",
+    }
+
+
+EXPORTS_CROSSCHECK_SQL = _crosscheck_sql()

@@ -82,3 +82,41 @@ def search_entities(entity_rows: DataFrame, terms: DataFrame, settings: Settings
     j = indexed.join(t, "gram", "inner")
     hit = F.coalesce(F.contains(lab, F.col("term")), F.lit(False)) | F.coalesce(F.contains(key, F.col("term")), F.lit(False))
     return j.where(hit).select("term", "kind", "key", "label", "sites", "mt_2025")
+
+
+# DuckDB cross-check SQL: every normalised term against every entity, with plain ``contains``.
+def _crosscheck_sql() -> str:
+    from siteledger.operators.classify import SITES_CTES
+    from siteledger.operators.extract import SITE_EXTRACT_CTES
+    from siteledger.operators.spatial import assignment_ctes_sql
+
+    return (
+        "WITH "
+        + SITE_EXTRACT_CTES.strip()
+        + ",\n"
+        + SITES_CTES.strip()
+        + ",\n"
+        + assignment_ctes_sql()
+        + r""",
+terms AS (
+  SELECT DISTINCT lower(regexp_replace(term, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) AS term
+  FROM search_terms WHERE term IS NOT NULL),
+ents AS (
+  SELECT 'country' AS kind, country AS key, country AS label, count(*) AS sites, sum(em_2025_t) / 1e6 AS mt_2025
+  FROM sites GROUP BY country
+  UNION ALL
+  SELECT 'region', a.nuts2, max(r.name_latn), count(*), sum(s.em_2025_t) / 1e6
+  FROM sites s JOIN assignment a ON a.id = s.installation_id LEFT JOIN nuts_regions r ON r.nuts_id = a.nuts2
+  WHERE a.nuts2 IS NOT NULL GROUP BY a.nuts2
+  UNION ALL
+  SELECT 'operator', account_holder, account_holder, count(*), sum(em_2025_t) / 1e6
+  FROM sites WHERE account_holder IS NOT NULL GROUP BY account_holder
+  UNION ALL
+  SELECT 'plant', installation_id, installation_name, 1, em_2025_t / 1e6 FROM sites)
+SELECT t.term, e.kind, e.key, e.label, e.sites, e.mt_2025
+FROM terms t, ents e
+WHERE t.term <> '' AND (coalesce(contains(lower(e.label), t.term), false) OR coalesce(contains(lower(e.key), t.term), false))"""
+    )
+
+
+SEARCH_ENTITIES_SQL = _crosscheck_sql()
