@@ -42,7 +42,7 @@ def allocation_vs_emissions(scoped: DataFrame, by: tuple[str, ...] = (), setting
     g = (
         scoped.where(F.col("yr").between(y0, y1))
         .groupBy(*by, F.col("yr").alias("year"))
-        .agg(F.sum("em_sum").alias("emitted_t"), F.sum("alloc_sum_pos").alias("allocated_t"))
+        .agg(F.sum("em").alias("emitted_t"), F.sum(F.when(F.col("alloc") > 0, F.col("alloc"))).alias("allocated_t"))
     )
     return g.select(
         *by,

@@ -242,7 +242,11 @@ def viewport(selected: DataFrame, sites: DataFrame, selections: DataFrame, setti
 
 
 def selection_yearly_series(selected: DataFrame, scoped_years: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per selection and trajectory year: tonnes, emitting and excluded rows of its sites."""
+    """Per selection and trajectory year: tonnes, emitting and excluded rows of its sites.
+
+    The panel is folded to one row per site and year before the join, so a site that belongs to many
+    selections multiplies folded rows, not raw ones.
+    """
     y0, y1 = settings.trajectory_years
     yrs = scoped_years.where(F.col("yr").between(y0, y1)).select(
         "installation_id", "yr", "em_sum", "n_pos", "n_excluded"

@@ -93,6 +93,13 @@ class SiteModel:
         """Classified sites plus the report-year rank (runs the sampling for the cut points)."""
         return classify.with_rank(self.sites, self.settings)
 
+    @cached_property
+    def scoped_panel(self) -> DataFrame:
+        """Cleaned panel rows of extract sites, repeats kept, with the site's id, sector and country."""
+        return self.clean.join(
+            self.sites.select(*SITE_KEY, "installation_id", "sector", "country"), list(SITE_KEY), "inner"
+        )
+
     @cached_property
     def scoped_years(self) -> DataFrame:
         """Site-year rows of extract sites, with the site's sector and country."""

@@ -96,15 +96,15 @@ def top_countries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def yearly_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.yearly_series(_model(spark, base_dir).scoped_years)
+    return reports.yearly_series(_model(spark, base_dir).scoped_panel)
 
 
 def yearly_series_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.yearly_series_by(_model(spark, base_dir).scoped_years, "sector")
+    return reports.yearly_series_by(_model(spark, base_dir).scoped_panel, "sector")
 
 
 def yearly_series_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.yearly_series_by(_model(spark, base_dir).scoped_years, "country")
+    return reports.yearly_series_by(_model(spark, base_dir).scoped_panel, "country")
 
 
 def closures_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def last_year_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exit_cohort_2020(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _model(spark, base_dir)
-    return reports.exit_cohort(m.extract, m.years)
+    return reports.exit_cohort(m.extract, m.clean)
 
 
 def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def sector_group_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def long_run_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _model(spark, base_dir)
-    return reports.long_run_trend(m.extract, m.scoped_years)
+    return reports.long_run_trend(m.extract, m.scoped_panel)
 
 
 def sector_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,11 +170,11 @@ def allocation_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def allocation_vs_emissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return allocation.allocation_vs_emissions(_model(spark, base_dir).scoped_years)
+    return allocation.allocation_vs_emissions(_model(spark, base_dir).scoped_panel)
 
 
 def allocation_vs_emissions_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
-    return allocation.allocation_vs_emissions(_model(spark, base_dir).scoped_years, ("sector",))
+    return allocation.allocation_vs_emissions(_model(spark, base_dir).scoped_panel, ("sector",))
 
 
 def project_phaseout(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,10 +46,10 @@ def summary_document(spark: SparkSession, m: SiteModel, settings: Settings = DEF
         "top20": rows(concentration.top_sites(m.sites, settings), F.col("rank")),
         "sectors": rows(reports.sector_breakdown(m.sites), *_desc_nulls_last("mt_2025"), F.col("sector")),
         "countries": rows(reports.top_countries(m.extract, settings), F.col("position")),
-        "series": rows(reports.yearly_series(m.scoped_years, settings), F.col("year")),
+        "series": rows(reports.yearly_series(m.scoped_panel, settings), F.col("year")),
         "revoked_by_year": rows(reports.closures_by_year(m.sites, settings), F.col("year")),
         "last_year_hist": rows(reports.last_year_histogram(m.extract, settings), F.col("year")),
-        "spike_2020": one(reports.exit_cohort(m.extract, m.years, settings)),
+        "spike_2020": one(reports.exit_cohort(m.extract, m.clean, settings)),
         "status": rows(reports.status_counts(m.sites), -F.col("n"), F.col("status")),
         "change_vs_baseline": F.struct(
             one(reports.change_summary(m.extract, settings)).alias("overall"),
@@ -59,7 +59,7 @@ def summary_document(spark: SparkSession, m: SiteModel, settings: Settings = DEF
             one(allocation.allocation_summary(m.sites_alloc)).alias("overall"),
             rows(allocation.allocation_by_sector(m.sites_alloc), *_desc_nulls_last("em_mt"), F.col("sector")).alias("by_sector"),
         ),
-        "trend": one(reports.long_run_trend(m.extract, m.scoped_years, settings)),
+        "trend": one(reports.long_run_trend(m.extract, m.scoped_panel, settings)),
         "hard_to_abate_core": F.struct(
             F.array(*[F.lit(s) for s in settings.heavy_sectors]).alias("sectors"),
             one(reports.sector_group_summary(m.sites, settings)).alias("figures"),
