@@ -109,6 +109,14 @@ def test_full_refresh_publishes_and_resumes(spark, root, tmp_path):
     doc = json.loads(open(next(os.path.join(result.outputs["summary"].replace("file:", ""), f)
                               for f in os.listdir(result.outputs["summary"].replace("file:", "")) if f.startswith("part-"))).readline())
     assert doc["totals"]["installations"] == extract.count()
+    features = spark.read.text(result.outputs["point_features"])
+    first = json.loads(features.first().value)
+    assert first["type"] == "Feature" and first["geometry"]["type"] == "Point" and set(first["properties"]) == {"n", "h", "c", "mt", "r", "chg"}
+    exported = spark.read.option("header", True).csv(result.outputs["selection_exports"])
+    assert "selection_id" in exported.columns and len(exported.columns) == 46
+    from siteledger.plans import queries as Q
+
+    assert exported.count() == Q.select_sites(spark, base).count()
     # Rerunning the same folder finds every stage done and publishes nothing new.
     again = FullRefresh(spark, InputTables.from_dir(spark, base), run).run()
     assert again.outputs == result.outputs
