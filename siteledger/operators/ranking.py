@@ -35,15 +35,33 @@ def _after_or_equal(keys: Sequence[tuple[str, bool]], cut: Sequence) -> Column:
     return expr
 
 
+def _bucket_of(keys: Sequence[tuple[str, bool]], cuts: list[tuple], lo: int, hi: int) -> Column:
+    """Bucket number (count of cut points at or before the row) as a balanced comparison tree.
+
+    Each row evaluates about log2(len(cuts)) comparisons instead of one per cut point.
+    """
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(_after_or_equal(keys, cuts[mid]), _bucket_of(keys, cuts, mid + 1, hi)).otherwise(
+        _bucket_of(keys, cuts, lo, mid)
+    )
+
+
 def _ordering(keys: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(k).desc() if d else F.col(k).asc() for k, d in keys]
 
 
+# Upper bound on buckets: keeps the comparison tree small; beyond it buckets simply grow (each is
+# sorted by one task with spilling, so a larger bucket costs time, not correctness).
+_MAX_BUCKETS = 1024
+
+
 def _num_buckets(df: DataFrame, n: int, settings: Settings) -> int:
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     wanted = max(floor, math.ceil(n / settings.rank_rows_per_bucket))
-    return max(1, min(wanted, n))
+    return max(1, min(wanted, n, _MAX_BUCKETS))
 
 
 def rank_rows(
@@ -79,13 +97,7 @@ def rank_rows(
         row = tuple(sample[min(len(sample) - 1, (i * len(sample)) // buckets)])
         if not cuts or row != cuts[-1]:
             cuts.append(row)
-    # One flat CASE, tried from the last cut point down.
-    bucket = None
-    for i in reversed(range(len(cuts))):
-        cond = _after_or_equal(keys, cuts[i])
-        bucket = F.when(cond, F.lit(i + 1)) if bucket is None else bucket.when(cond, F.lit(i + 1))
-    bucket = F.lit(0) if bucket is None else bucket.otherwise(F.lit(0))
-    b = df.withColumn("_bucket", bucket)
+    b = df.withColumn("_bucket", _bucket_of(keys, cuts, 0, len(cuts)))
 
     group = list(partition_by)
     aggs = [F.count(F.lit(1)).alias("_n")]
