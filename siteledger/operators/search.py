@@ -57,13 +57,13 @@ def entities(sites: DataFrame, assignment: DataFrame, regions: DataFrame) -> Dat
     )
 
 
-def _grams(text: F.Column) -> F.Column:
-    """Distinct substrings of length 1 to ``GRAM`` of a text (empty for NULL)."""
+def _grams(text: F.Column, lengths: tuple[int, ...] = tuple(range(1, GRAM + 1))) -> F.Column:
+    """Distinct substrings of the given lengths of a text (empty for NULL)."""
     def take(n: int):
         return lambda i: F.substring(text, i, F.lit(n))
 
     parts = []
-    for n in range(1, GRAM + 1):
+    for n in lengths:
         seq = F.sequence(F.lit(1), F.length(text) - n + 1)
         grams = F.transform(seq, take(n))
         parts.append(F.when(F.length(text) >= n, grams).otherwise(F.array().cast("array<string>")))
@@ -73,11 +73,19 @@ def _grams(text: F.Column) -> F.Column:
 def search_entities(entity_rows: DataFrame, terms: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """``(term, kind, key, label, sites, mt_2025)`` for each distinct normalised term and matched entity."""
     lab, key = F.lower(F.col("label")), F.lower(F.col("key"))
+    t = normalise_terms(terms).select("term", F.substring("term", 1, GRAM).alias("gram"))
+    # Only the gram lengths that some term joins on are indexed (at most GRAM values).
+    lengths = tuple(sorted(r[0] for r in t.select(F.length("gram")).distinct().collect()))
+    if not lengths:
+        return entity_rows.select(F.lit(None).cast("string").alias("term"), "kind", "key", "label", "sites", "mt_2025").where(F.lit(False))
     indexed = entity_rows.select(
         "*",
-        F.explode(F.array_distinct(F.concat(_grams(F.coalesce(lab, F.lit(""))), _grams(F.coalesce(key, F.lit("")))))).alias("gram"),
+        F.explode(
+            F.array_distinct(
+                F.concat(_grams(F.coalesce(lab, F.lit("")), lengths), _grams(F.coalesce(key, F.lit("")), lengths))
+            )
+        ).alias("gram"),
     )
-    t = normalise_terms(terms).select("term", F.substring("term", 1, GRAM).alias("gram"))
     t = broadcast_if_small(t, settings.broadcast_max_rows)
     j = indexed.join(t, "gram", "inner")
     hit = F.coalesce(F.contains(lab, F.col("term")), F.lit(False)) | F.coalesce(F.contains(key, F.col("term")), F.lit(False))
