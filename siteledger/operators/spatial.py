@@ -83,28 +83,46 @@ def part_cells(parts: DataFrame, cell_deg: float, pad: float) -> DataFrame:
 
 
 def point_part_matches(
-    points: DataFrame, parts: DataFrame, pad: float, settings: Settings = DEFAULT, with_distance: bool = True
+    points: DataFrame,
+    parts: DataFrame,
+    pad: float,
+    settings: Settings = DEFAULT,
+    with_distance: bool = True,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Per point and candidate part: ``(id, key, inside, dist)``.
 
-    ``points`` has ``id``, ``px`` (longitude) and ``py`` (latitude). ``dist`` is computed only for
-    points not inside the part, and only when ``with_distance``.
+    ``points`` has ``id``, ``px`` (longitude) and ``py`` (latitude). The cell and part tables are
+    broadcast after a size check, so the points are never shuffled for the join. With ``keep_all``
+    the joins are left outer joins and a point without candidates keeps one row with NULL ``key``.
+    The geometry is evaluated only inside the padded box; ``dist`` only for points not inside.
     """
     cs = settings.grid_cell_deg
+    how = "left" if keep_all else "inner"
     cells = broadcast_if_small(part_cells(parts, cs, pad), settings.broadcast_max_rows)
     shapes = broadcast_if_small(parts, settings.broadcast_max_rows)
     p = points.select(
         "id", "px", "py", F.floor(F.col("px") / cs).alias("cx"), F.floor(F.col("py") / cs).alias("cy")
     )
-    cand = p.join(cells, ["cx", "cy"], "inner").join(shapes, ["key", "part"], "inner")
-    cand = cand.where(
+    cand = p.join(cells, ["cx", "cy"], how).join(shapes, ["key", "part"], how)
+    in_pad = (
         F.col("px").between(F.col("xmin") - pad, F.col("xmax") + pad)
         & F.col("py").between(F.col("ymin") - pad, F.col("ymax") + pad)
     )
     in_box = F.col("px").between(F.col("xmin"), F.col("xmax")) & F.col("py").between(F.col("ymin"), F.col("ymax"))
-    inside = in_box & (F.expr(_CROSSINGS) % 2 == 1) & ~F.expr(_ON_EDGE)
-    out = cand.select("id", "key", "px", "py", "edges", inside.alias("inside"))
-    dist = F.when(~F.col("inside"), F.expr(_DISTANCE)) if with_distance else F.lit(None).cast("double")
+    inside = F.coalesce(in_box & (F.expr(_CROSSINGS) % 2 == 1) & ~F.expr(_ON_EDGE), F.lit(False))
+    out = cand.select(
+        "id",
+        F.when(in_pad, F.col("key")).alias("key"),
+        "px",
+        "py",
+        "edges",
+        F.coalesce(in_pad, F.lit(False)).alias("in_pad"),
+        inside.alias("inside"),
+    )
+    if not keep_all:
+        out = out.where("in_pad")
+    dist = F.when(F.col("in_pad") & ~F.col("inside"), F.expr(_DISTANCE)) if with_distance else F.lit(None).cast("double")
     return out.select("id", "key", "inside", dist.alias("dist"))
 
 
@@ -119,13 +137,17 @@ def point_region_matches(
 
 
 def _per_point(matches: DataFrame, max_deg: float) -> DataFrame:
-    """Per point: regions containing it, their least code, the nearest region within the limit."""
-    near = F.when(~F.col("inside") & (F.col("dist") < max_deg), F.struct(F.col("dist").alias("d"), F.col("key").alias("k")))
+    """Per point, from its candidate parts: the regions containing it (distinct), their least code,
+    the regions within the limit, and the nearest one as (distance, code), ties to the smaller code.
+
+    One grouped aggregation by point; the per-point sets are bounded by the regions near one point.
+    """
+    near = ~F.col("inside") & (F.col("dist") < max_deg)
     return matches.groupBy("id").agg(
-        F.count_if("inside").alias("n_inside"),
+        F.size(F.collect_set(F.when(F.col("inside"), F.col("key")))).alias("n_inside"),
         F.min(F.when(F.col("inside"), F.col("key"))).alias("inside_key"),
-        F.count_if(~F.col("inside") & (F.col("dist") < max_deg)).alias("n_candidates"),
-        F.min(near).alias("nearest"),
+        F.size(F.collect_set(F.when(near, F.col("key")))).alias("n_candidates"),
+        F.min(F.when(near, F.struct(F.col("dist").alias("d"), F.col("key").alias("k")))).alias("nearest"),
     )
 
 
@@ -139,9 +161,9 @@ def assign_regions(sites: DataFrame, regions: DataFrame, settings: Settings = DE
     A site inside two regions makes the job fail when its row is evaluated (``raise_error``), before
     any fallback is applied to it. Equal distances go to the smaller code.
     """
-    pts = site_points(sites)
-    per = _per_point(point_region_matches(pts, regions, "nuts_id", settings), settings.nearest_max_deg)
-    j = pts.select("id").join(per, "id", "left")
+    parts = polygon_parts(regions, "nuts_id")
+    matches = point_part_matches(site_points(sites), parts, settings.nearest_max_deg, settings, keep_all=True)
+    j = _per_point(matches, settings.nearest_max_deg)
     overlap = F.col("n_inside") > 1
     nuts2 = (
         F.when(overlap, F.raise_error(F.concat(F.lit("site lies inside more than one region: "), F.col("id"))))
@@ -157,12 +179,10 @@ def assign_regions(sites: DataFrame, regions: DataFrame, settings: Settings = DE
 
 def region_overlaps(sites: DataFrame, regions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Sites inside two or more regions, with the codes sorted; checked before any fallback."""
-    m = point_region_matches(site_points(sites), regions, "nuts_id", settings, pad=0.0)
-    inside = m.where(F.col("inside"))
-    g = inside.groupBy("id").agg(
-        F.count(F.lit(1)).cast("int").alias("n_regions"), F.sort_array(F.collect_list("key")).alias("nuts2_codes")
-    )
-    return g.where(F.col("n_regions") >= 2)
+    parts = polygon_parts(regions, "nuts_id")
+    m = point_part_matches(site_points(sites), parts, 0.0, settings, with_distance=False)
+    g = m.where(F.col("inside")).groupBy("id").agg(F.sort_array(F.collect_set("key")).alias("nuts2_codes"))
+    return g.select("id", F.size("nuts2_codes").alias("n_regions"), "nuts2_codes").where(F.col("n_regions") >= 2)
 
 
 def check_no_overlap(sites: DataFrame, regions: DataFrame, settings: Settings = DEFAULT) -> None:
@@ -174,9 +194,8 @@ def check_no_overlap(sites: DataFrame, regions: DataFrame, settings: Settings =
 
 def offshore_candidates(sites: DataFrame, regions: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Sites inside no region but within the limit of at least one: count, nearest and its distance."""
-    per = _per_point(
-        point_region_matches(site_points(sites), regions, "nuts_id", settings), settings.nearest_max_deg
-    )
+    parts = polygon_parts(regions, "nuts_id")
+    per = _per_point(point_part_matches(site_points(sites), parts, settings.nearest_max_deg, settings), settings.nearest_max_deg)
     return per.where((F.col("n_inside") == 0) & (F.col("n_candidates") > 0)).select(
         "id",
         F.col("n_candidates").cast("int").alias("n_candidates"),
@@ -187,8 +206,9 @@ def offshore_candidates(sites: DataFrame, regions: DataFrame, settings: Settings
 
 def sites_in_areas(sites: DataFrame, areas: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """``(area_id, installation_id)`` for each site inside each drawn area; areas may overlap."""
-    m = point_region_matches(site_points(sites), areas, "area_id", settings, pad=0.0)
-    return m.where(F.col("inside")).select(F.col("key").alias("area_id"), F.col("id").alias("installation_id"))
+    parts = polygon_parts(areas, "area_id")
+    m = point_part_matches(site_points(sites), parts, 0.0, settings, with_distance=False)
+    return m.where(F.col("inside")).select(F.col("key").alias("area_id"), F.col("id").alias("installation_id")).distinct()
 
 
 # DuckDB cross-check SQL: every point against every edge of every shape, with no grid or boxes.
