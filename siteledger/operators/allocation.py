@@ -82,9 +82,10 @@ def project_phaseout(
 
 
 # DuckDB cross-check SQL for the allocation jobs.
-_ALLOC_CTE = """alloc AS (SELECT s.installation_id, max(p.alloc) AS alloc_t
-  FROM panel p JOIN sites s ON s.rc = p.rc AND s.iid = p.iid
-  WHERE p.yr = 2025 AND p.alloc > 0 GROUP BY s.installation_id)"""
+_ALLOC_CTE = """alloc AS (
+  SELECT s.installation_id,
+         (SELECT max(p.alloc) FROM panel p WHERE p.rc = s.rc AND p.iid = s.iid AND p.yr = 2025 AND p.alloc > 0) AS alloc_t
+  FROM sites s)"""
 
 
 def _crosscheck_sql() -> dict[str, str]:
@@ -120,8 +121,8 @@ FROM g, phaseout_factors f"""
         "allocation_summary": _with_sites(
             f""", {_ALLOC_CTE}
 SELECT {alloc_mt} AS alloc_mt, count(*) AS installations_with_allocation,
-       count(*) FILTER (WHERE s.em_2025_t > 0 AND a.alloc_t > s.em_2025_t) AS installations_surplus
-FROM alloc a JOIN sites s USING (installation_id)"""
+       sum(CASE WHEN s.em_2025_t > 0 AND a.alloc_t > s.em_2025_t THEN 1 ELSE 0 END) AS installations_surplus
+FROM alloc a JOIN sites s USING (installation_id) WHERE a.alloc_t IS NOT NULL"""
         ),
         "allocation_by_sector": _with_sites(
             f""", {_ALLOC_CTE}
