@@ -32,10 +32,17 @@ from siteledger.streaming import panel_streams
 
 
 def _model(spark: SparkSession, base_dir: str) -> SiteModel:
-    """The shared tables of one input folder; the extract and assignment are materialized once."""
+    """The shared tables of one input folder, for jobs that read the extract several times (gates,
+    ranking cut points, subqueries): the extract and assignment are materialized once."""
     return SiteModel.from_dir(spark, base_dir, materialize=True)
 
 
+def _single(spark: SparkSession, base_dir: str) -> SiteModel:
+    """The shared tables for jobs that read the extract once: one plan, nothing materialized, so
+    Catalyst can also drop the panel fold when a job needs no measure from it."""
+    return SiteModel.from_dir(spark, base_dir, materialize=False)
+
+
 # --- extract and classification ---------------------------------------------------------------
 
 
@@ -47,7 +54,7 @@ def build_site_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_checks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ex.extract_checks(_model(spark, base_dir).extract)
+    return ex.extract_checks(_single(spark, base_dir).extract)
 
 
 def provenance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,7 +79,7 @@ def build_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.totals(_model(spark, base_dir).extract)
+    return reports.totals(_single(spark, base_dir).extract)
 
 
 def concentration_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,27 +99,27 @@ def sector_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_countries(_model(spark, base_dir).extract)
+    return reports.top_countries(_single(spark, base_dir).extract)
 
 
 def yearly_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.yearly_series(_model(spark, base_dir).scoped_panel)
+    return reports.yearly_series(_single(spark, base_dir).scoped_panel)
 
 
 def yearly_series_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.yearly_series_by(_model(spark, base_dir).scoped_panel, "sector")
+    return reports.yearly_series_by(_single(spark, base_dir).scoped_panel, "sector")
 
 
 def yearly_series_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.yearly_series_by(_model(spark, base_dir).scoped_panel, "country")
+    return reports.yearly_series_by(_single(spark, base_dir).scoped_panel, "country")
 
 
 def closures_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.closures_by_year(_model(spark, base_dir).sites)
+    return reports.closures_by_year(_single(spark, base_dir).sites)
 
 
 def last_year_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.last_year_histogram(_model(spark, base_dir).extract)
+    return reports.last_year_histogram(_single(spark, base_dir).extract)
 
 
 def exit_cohort_2020(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,7 +132,7 @@ def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.status_by_sector(_model(spark, base_dir).sites)
+    return reports.status_by_sector(_single(spark, base_dir).sites)
 
 
 def change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +144,7 @@ def change_summary_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def change_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.change_by_sector(_model(spark, base_dir).sites)
+    return reports.change_by_sector(_single(spark, base_dir).sites)
 
 
 def sector_group_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,7 +157,7 @@ def long_run_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sector_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.sector_profile(_model(spark, base_dir).extract)
+    return reports.sector_profile(_single(spark, base_dir).extract)
 
 
 def value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,24 +173,24 @@ def allocation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def allocation_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
-    return allocation.allocation_by_sector(_model(spark, base_dir).sites_alloc)
+    return allocation.allocation_by_sector(_single(spark, base_dir).sites_alloc)
 
 
 def allocation_vs_emissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return allocation.allocation_vs_emissions(_model(spark, base_dir).scoped_panel)
+    return allocation.allocation_vs_emissions(_single(spark, base_dir).scoped_panel)
 
 
 def allocation_vs_emissions_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
-    return allocation.allocation_vs_emissions(_model(spark, base_dir).scoped_panel, ("sector",))
+    return allocation.allocation_vs_emissions(_single(spark, base_dir).scoped_panel, ("sector",))
 
 
 def project_phaseout(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = _model(spark, base_dir)
+    m = _single(spark, base_dir)
     return allocation.project_phaseout(m.sites_alloc, m.tables.phaseout)
 
 
 def phaseout_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = _model(spark, base_dir)
+    m = _single(spark, base_dir)
     return allocation.project_phaseout(m.sites_alloc, m.tables.phaseout, ("country",))
 
 
@@ -241,7 +248,7 @@ def regional_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def national_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = _model(spark, base_dir)
+    m = _single(spark, base_dir)
     return context.national_share(m.extract, m.inventory)
 
 
@@ -321,7 +328,7 @@ def search_entities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def operator_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
-    return explore.operator_portfolio(_model(spark, base_dir).extract)
+    return explore.operator_portfolio(_single(spark, base_dir).extract)
 
 
 def site_cards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -423,7 +430,7 @@ def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hotspot_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hotspots.hex_cells(_model(spark, base_dir).sites)
+    return hotspots.hex_cells(_single(spark, base_dir).sites)
 
 
 def yearly_status(spark: SparkSession, base_dir: str) -> DataFrame:
