@@ -54,24 +54,29 @@ def build_site_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gate metrics of the extract: rows, distinct ids, rows with a negative measure, and whether it may be published."""
     return ex.extract_checks(_single(spark, base_dir).extract)
 
 
 def provenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provenance record of the extract: rows, column names, stationary sites, sites dropped for coordinates, snapshot dates."""
     m = _model(spark, base_dir)
     return ex.provenance(m.tables.registry, m.extract)
 
 
 def classify_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sector, status, revocation year and report-year rank of every extract site."""
     return classify.classify_sites(_model(spark, base_dir).ranked)
 
 
 def rank_emitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gap-free global rank of every site emitting in the report year, largest first, ties by id."""
     m = _model(spark, base_dir)
     return classify.rank_emitters(m.extract, m.settings)
 
 
 def build_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 display-labelled columns of the map layer, one row per extract site."""
     return classify.map_layer(_model(spark, base_dir).ranked)
 
 
@@ -79,88 +84,109 @@ def build_map_layer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline counts and report-year tonnage over all extract sites."""
     return reports.totals(_single(spark, base_dir).extract)
 
 
 def concentration_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of report-year tonnage held by the top 20, 100, 500, 1000, 2000 and 4000 emitters."""
     return concentration.concentration(_model(spark, base_dir).extract)
 
 
 def lorenz_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative share of tonnage against share of emitters, largest first, at sampled ranks."""
     return concentration.lorenz_curve(_model(spark, base_dir).extract)
 
 
 def top_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 largest report-year emitters with identity, sector, tonnage, change and position."""
     return concentration.top_sites(_model(spark, base_dir).sites)
 
 
 def sector_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sector: sites, emitters, tonnage of the last two years and shares of sites and tonnage."""
     return reports.sector_breakdown(_model(spark, base_dir).sites)
 
 
 def top_countries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten registries with the most report-year tonnage, with site counts."""
     return reports.top_countries(_single(spark, base_dir).extract)
 
 
 def yearly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trajectory year: tonnage of whoever reported, emitting rows and excluded rows."""
     return reports.yearly_series(_single(spark, base_dir).scoped_panel)
 
 
 def yearly_series_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sector and trajectory year: reported tonnes, emitting rows and excluded rows."""
     return reports.yearly_series_by(_single(spark, base_dir).scoped_panel, "sector")
 
 
 def yearly_series_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registry and trajectory year: reported tonnes, emitting rows and excluded rows."""
     return reports.yearly_series_by(_single(spark, base_dir).scoped_panel, "country")
 
 
 def closures_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Permit revocations per year with the last reported tonnage of the closed sites."""
     return reports.closures_by_year(_single(spark, base_dir).sites)
 
 
 def last_year_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites by the last year in which they reported positive emissions."""
     return reports.last_year_histogram(_single(spark, base_dir).extract)
 
 
 def exit_cohort_2020(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites whose last emitting year is 2020, split into revoked, excluded afterwards and unexplained."""
     m = _model(spark, base_dir)
     return reports.exit_cohort(m.extract, m.clean)
 
 
 def status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of sites per status."""
     return reports.status_counts(_model(spark, base_dir).sites)
 
 
 def status_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of sites per sector and status."""
     return reports.status_by_sector(_single(spark, base_dir).sites)
 
 
 def change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change against each site's own baseline: count, aggregate change, exact median and shares moving 10%."""
     return reports.change_summary(_model(spark, base_dir).extract)
 
 
 def change_summary_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The change summary with an approximate median, for populations too large for an exact one."""
     return reports.change_summary_approx(_model(spark, base_dir).extract)
 
 
 def change_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sector, baseline and report-year tonnage of sites with a defined change, with the change."""
     return reports.change_by_sector(_single(spark, base_dir).sites)
 
 
 def sector_group_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites and tonnage of the heavy-industry group and its change on comparable sites."""
     return reports.sector_group_summary(_model(spark, base_dir).sites)
 
 
 def long_run_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total tonnage of the first trajectory year against the report year, from rounded totals."""
     m = _model(spark, base_dir)
     return reports.long_run_trend(m.extract, m.scoped_panel)
 
 
 def sector_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation profile of the extract per sector: sites, emitters, tonnage, bounding box, missing coordinates."""
     return reports.sector_profile(_single(spark, base_dir).extract)
 
 
 def value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Not-reported sentinel rows, and emitters that kilotonne rounding would show as zero."""
     m = _model(spark, base_dir)
     return reports.value_audit(m.clean, m.extract)
 
@@ -169,27 +195,33 @@ def value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def allocation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report-year free allocation: allocated tonnage, sites allocated and sites in surplus."""
     return allocation.allocation_summary(_model(spark, base_dir).sites_alloc)
 
 
 def allocation_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sector, report-year free allocation against report-year emissions."""
     return allocation.allocation_by_sector(_single(spark, base_dir).sites_alloc)
 
 
 def allocation_vs_emissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year of the allocation window: emitted against allocated tonnes, coverage and balance."""
     return allocation.allocation_vs_emissions(_single(spark, base_dir).scoped_panel)
 
 
 def allocation_vs_emissions_by_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sector and year of the allocation window: emitted against allocated tonnes."""
     return allocation.allocation_vs_emissions(_single(spark, base_dir).scoped_panel, ("sector",))
 
 
 def project_phaseout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Free allocation projected over the phase-out years, covered sectors scaled by each year's factor."""
     m = _single(spark, base_dir)
     return allocation.project_phaseout(m.sites_alloc, m.tables.phaseout)
 
 
 def phaseout_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phase-out projection per registry country."""
     m = _single(spark, base_dir)
     return allocation.project_phaseout(m.sites_alloc, m.tables.phaseout, ("country",))
 
@@ -203,16 +235,19 @@ def assign_site_regions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def region_overlap_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites that lie inside more than one region, with the region codes."""
     m = _model(spark, base_dir)
     return spatial.region_overlaps(m.eligible, m.tables.regions, m.settings)
 
 
 def offshore_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites inside no region but near one: candidate count, nearest region and its distance."""
     m = _model(spark, base_dir)
     return spatial.offshore_candidates(m.eligible, m.tables.regions, m.settings)
 
 
 def sites_in_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites inside each area drawn on the map."""
     m = _model(spark, base_dir)
     return spatial.sites_in_areas(m.eligible, m.tables.areas, m.settings)
 
@@ -221,6 +256,7 @@ def sites_in_area(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flatten_stat_cubes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted statistics documents flattened to (source, geo, value) rows."""
     return _model(spark, base_dir).flat_cubes
 
 
@@ -230,24 +266,29 @@ def rejected_stat_cubes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def national_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """National greenhouse gas inventory per registry country code."""
     return _model(spark, base_dir).inventory
 
 
 def build_region_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name, country, GDP and population of every region holding at least one site."""
     return _model(spark, base_dir).region_context
 
 
 def region_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coverage of the region assignment and the used regions lacking GDP or population."""
     m = _model(spark, base_dir)
     return context.region_coverage(m.assignment, m.region_context)
 
 
 def regional_intensity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region holding sites: report-year tonnes per inhabitant and per million euro of GDP."""
     m = _model(spark, base_dir)
     return context.regional_intensity(m.extract, m.assignment, m.region_context)
 
 
 def national_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registry country: report-year site tonnage as a share of the national inventory."""
     m = _single(spark, base_dir)
     return context.national_share(m.extract, m.inventory)
 
@@ -277,39 +318,47 @@ def region_cards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def select_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every saved map selection resolved to the sites it selects."""
     return _model(spark, base_dir).selected
 
 
 def selection_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer figures per saved selection: sites, tonnage, share, change, allocation, coverage, closures."""
     return _model(spark, base_dir).kpis
 
 
 def breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selection: count, tonnage and share by sector, country, operator and region."""
     m = _model(spark, base_dir)
     return explore.breakdown(m.selected, m.site_attrs)
 
 
 def compare_selections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both sides of every listed comparison, figure by figure, with the difference."""
     m = _model(spark, base_dir)
     return explore.compare_selections(m.kpis, m.tables.comparisons)
 
 
 def compare_breakdowns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paired breakdown bars of both sides of every listed comparison."""
     m = _model(spark, base_dir)
     return explore.compare_breakdowns(explore.breakdown(m.selected, m.site_attrs), m.tables.comparisons)
 
 
 def viewport(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selection: the box to frame, sites drawn at continental zoom, and all sites counted."""
     m = _model(spark, base_dir)
     return explore.viewport(m.selected, m.extract, m.tables.selections, m.settings)
 
 
 def selection_yearly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selection and trajectory year: reported tonnes, emitting and excluded rows of its sites."""
     m = _model(spark, base_dir)
     return explore.selection_yearly_series(m.selected, m.scoped_years, m.settings)
 
 
 def selection_top_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selection: its 20 largest report-year emitters."""
     m = _model(spark, base_dir)
     return explore.selection_top_sites(m.selected, m.sites, m.settings)
 
@@ -322,21 +371,25 @@ def export_selection_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def search_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search-box terms matched to countries, regions, operators and plants, with their sites and tonnage."""
     m = _model(spark, base_dir)
     ents = search.entities(m.extract, m.assignment, m.tables.regions)
     return search.search_entities(ents, m.tables.terms, m.settings)
 
 
 def operator_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per operator of record: plants, countries, tonnage and largest plant."""
     return explore.operator_portfolio(_single(spark, base_dir).extract)
 
 
 def site_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-site card: changes, allocation coverage and balance, and ranks overall, in country and in sector."""
     m = _model(spark, base_dir)
     return explore.site_cards(m.sites_alloc, m.settings)
 
 
 def concentration_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per registry country, the share of its tonnage held by its own top emitters."""
     m = _model(spark, base_dir)
     return concentration.concentration_by_country(explore.ranked_in_country(m.extract, m.settings), m.settings)
 
@@ -345,14 +398,17 @@ def concentration_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_site_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 45-column per-site table at tonne precision."""
     return _model(spark, base_dir).site_table
 
 
 def marker_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per drawn site: tonnage, marker radius, clamped change and revocation-year class."""
     return exports.marker_metrics(_model(spark, base_dir).site_table)
 
 
 def point_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One GeoJSON point feature per drawn site."""
     t = _model(spark, base_dir).site_table
     return exports.point_features(t, exports.marker_metrics(t))
 
@@ -361,20 +417,24 @@ def point_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def neighbour_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All ordered pairs of distinct sites within 25 km by great-circle distance."""
     return neighbours.neighbour_pairs(_model(spark, base_dir).eligible)
 
 
 def neighbour_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site: neighbours within 25 km and their combined report-year tonnage."""
     m = _model(spark, base_dir)
     return neighbours.neighbour_counts(m.extract, neighbours.neighbour_pairs(m.eligible, m.settings))
 
 
 def industrial_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected clusters of sites chained within 25 km: cluster id, size and tonnage per site."""
     m = _model(spark, base_dir)
     return neighbours.industrial_clusters(m.extract, neighbours.neighbour_pairs(m.eligible, m.settings))
 
 
 def coordinate_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites farther than 1000 km from their registry's median position (flagged, never dropped)."""
     m = _model(spark, base_dir)
     return neighbours.coordinate_outliers(m.eligible, m.settings)
 
@@ -430,9 +490,11 @@ def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hotspot_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites aggregated into hexagons of about 20 km, to read clusters as systems."""
     return hotspots.hex_cells(_single(spark, base_dir).sites)
 
 
 def yearly_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status, rank, baseline and change of every site recomputed for every reporting year."""
     m = _model(spark, base_dir)
     return yearly.yearly_status(m.scoped_years, m.sites, m.settings)
