@@ -62,3 +62,15 @@ def test_hot_site_is_reduced_before_the_shuffle(spark, hot):
     plan = m.extract._jdf.queryExecution().executedPlan().toString()
     # The fold is a partial aggregate below the exchange, so a hot site is combined map-side.
     assert "partial_max" in plan and "partial_count" in plan
+
+
+def test_region_context_fails_without_its_inputs(spark, root, tmp_path):
+    from siteledger.sources.tables import InputTables, MissingInputError
+
+    base = InputTables.from_dir(spark, os.path.join(root, "sf0.001"))
+    for missing in ("regions_path", "cubes_path"):
+        tables = InputTables.from_dir(spark, os.path.join(root, "sf0.001"))
+        setattr(tables, missing, str(tmp_path / "absent.parquet"))
+        with pytest.raises(MissingInputError):
+            SiteModel(tables).region_context.collect()
+    assert base.regions.count() > 0
