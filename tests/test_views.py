@@ -111,3 +111,17 @@ def test_point_features_parse_to_site_values(spark, base):
         p = doc["properties"]
         assert (p["n"], p["h"], p["c"]) == (t.name, t.holder, t.country)
         assert p["mt"] == pytest.approx(m.mt) and p["r"] == pytest.approx(m.radius) and p["chg"] == m.chg_clamped
+
+
+@pytest.mark.parametrize("name", ["classify_sites", "lorenz_curve", "industrial_clusters", "build_site_table"])
+def test_results_do_not_depend_on_partition_count(spark, root, name):
+    base = os.path.join(root, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = sorted(getattr(Q, name)(spark, base).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = sorted(getattr(Q, name)(spark, base).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many and few
