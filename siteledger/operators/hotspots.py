@@ -2,7 +2,9 @@
 
 Positions are projected with the sinusoidal equal-area projection (x = R lon cos(lat), y = R lat, in
 km), then binned into pointy-top hexagons with axial coordinates and cube rounding. Every step is a
-column expression, and the cells are a grouped aggregate keyed by the two axial coordinates.
+column expression, and the cells are a grouped aggregate keyed by the two axial coordinates. The
+projection is planar, so a cluster that straddles longitude 180 falls into cells on both sides of it;
+cell centres are reported with longitudes in [-180, 180).
 """
 
 from __future__ import annotations
@@ -44,7 +46,8 @@ def hex_cells(sites: DataFrame, width_km: float = 20.0) -> DataFrame:
     cy = F.lit(1.5) * size * F.col("r")
     cx = F.lit(math.sqrt(3.0)) * size * (F.col("q") + F.col("r") / 2.0)
     clat = F.degrees(cy / EARTH_RADIUS_KM)
-    clon = F.degrees(cx / (F.lit(EARTH_RADIUS_KM) * F.cos(cy / EARTH_RADIUS_KM)))
+    raw_lon = F.degrees(cx / (F.lit(EARTH_RADIUS_KM) * F.cos(cy / EARTH_RADIUS_KM)))
+    clon = F.pmod(raw_lon + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
     return g.select(
         F.concat_ws(":", F.col("q").cast("string"), F.col("r").cast("string")).alias("cell_id"),
         "q",
