@@ -5,7 +5,7 @@ values are alternatives (OR); across fields all must hold (AND); ``min_mt`` and
 report-year tonnage. A selection whose only chip has a NULL field selects every site.
 
 Resolution never pairs every site with every selection: each selection is joined to the sites through
-one "driver" field (its most selective categorical field) by an equi-join against a broadcast chip
+one "lead" field (its most selective categorical field) by an equi-join against a broadcast chip
 table of checked size, and its other fields are tested against small per-selection value arrays. A
 selection without categorical fields is joined through a constant pseudo-field every site carries.
 """
@@ -20,7 +20,7 @@ from siteledger.operators.ranking import rank_rows
 from siteledger.functions.columns import pct, rank_tier_of, to_mt
 from siteledger.functions.frames import broadcast_if_small
 
-# Categorical chip fields in driver preference order (most selective first), and the site column each
+# Categorical chip fields in lead preference order (most selective first), and the site column each
 # compares with.
 CHIP_FIELDS = (
     ("plant", "installation_id"),
@@ -51,7 +51,7 @@ def selection_site_attributes(ranked_sites: DataFrame, assignment: DataFrame) ->
 
 
 def selection_rules(selections: DataFrame) -> DataFrame:
-    """Per selection: which fields it constrains, their allowed values, tonnage bounds and its driver."""
+    """Per selection: which fields it constrains, their allowed values, tonnage bounds and its lead field."""
     chips = selections.select("selection_id", "field", "value").distinct()
     f, v = F.col("field"), F.col("value")
     known = [name for name, _ in CHIP_FIELDS] + list(RANGE_FIELDS)
@@ -68,21 +68,21 @@ def selection_rules(selections: DataFrame) -> DataFrame:
         F.count_if(f.isNotNull() & ~f.isin(*known)).alias("n_unknown"),
     ]
     rules = chips.groupBy("selection_id").agg(*aggs)
-    driver = None
+    lead = None
     for name, _ in CHIP_FIELDS:
         cond = F.col(f"has_{name}") > 0
-        driver = F.when(cond, F.lit(name)) if driver is None else driver.when(cond, F.lit(name))
-    return rules.withColumn("driver", driver.otherwise(F.lit(_ANY)))
+        lead = F.when(cond, F.lit(name)) if lead is None else lead.when(cond, F.lit(name))
+    return rules.withColumn("lead", lead.otherwise(F.lit(_ANY)))
 
 
 def select_sites(site_attrs: DataFrame, selections: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """``(selection_id, installation_id)`` for every site each selection selects."""
     rules = selection_rules(selections).where(F.col("n_unknown") == 0)
-    driver_vals = F.col("vals_" + CHIP_FIELDS[0][0])
+    lead_vals = F.col("vals_" + CHIP_FIELDS[0][0])
     for name, _ in CHIP_FIELDS[1:]:
-        driver_vals = F.when(F.col("driver") == name, F.col(f"vals_{name}")).otherwise(driver_vals)
-    driver_vals = F.when(F.col("driver") == _ANY, F.array(F.lit(_ANY))).otherwise(driver_vals)
-    chips = rules.select("*", F.explode(driver_vals).alias("driver_value"))
+        lead_vals = F.when(F.col("lead") == name, F.col(f"vals_{name}")).otherwise(lead_vals)
+    lead_vals = F.when(F.col("lead") == _ANY, F.array(F.lit(_ANY))).otherwise(lead_vals)
+    chips = rules.select("*", F.explode(lead_vals).alias("lead_value"))
     chips = broadcast_if_small(chips, settings.broadcast_max_rows)
 
     keyed = site_attrs.select(
@@ -95,7 +95,7 @@ def select_sites(site_attrs: DataFrame, selections: DataFrame, settings: Setting
         ).alias("kv"),
     )
     j = keyed.join(
-        chips, (F.col("kv.k") == F.col("driver")) & (F.col("kv.v") == F.col("driver_value")), "inner"
+        chips, (F.col("kv.k") == F.col("lead")) & (F.col("kv.v") == F.col("lead_value")), "inner"
     )
     cond = F.lit(True)
     for name, c in CHIP_FIELDS:
