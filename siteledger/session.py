@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +38,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sitel
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a fresh local one only when none is configured.
+    """The session's shared checkpoint folder, as ``spark.checkpoint.dir`` names it.
 
-    On a cluster ``spark.checkpoint.dir`` must name shared storage; it is read, never replaced.
+    Only a local session, whose tasks share this machine's disk, gets a fresh temporary folder where none
+    is set; on a cluster that is an error, because executors would write to disks of their own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="siteledger-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -53,7 +58,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's state and outputs, under the session's shared checkpoint folder."""
-    import uuid
-
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
