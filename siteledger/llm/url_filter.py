@@ -69,12 +69,14 @@ def matching_rule(host: Column, path: Column, rules=DEFAULT_RULES) -> tuple[Colu
 
 
 def _grams(text: Column, tag: str, sizes: tuple[int, ...]) -> Column:
-    """Tagged character n-grams of a text with its ends marked; digits count as one letter."""
+    """Tagged character n-grams of a text with its ends marked; a run of digits counts as one letter."""
     marked = F.concat(F.lit("^"), F.regexp_replace(text, "[0-9]+", "0"), F.lit("$"))
-    return F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1))), lambda i, n=n: F.concat(F.lit(tag), F.substring(marked, i, F.lit(n))))
-        for n in sizes
-    ]))
+
+    def of_size(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.concat(F.lit(tag), F.substring(marked, at, F.lit(n))))
+
+    return F.flatten(F.array(*map(of_size, sizes)))
 
 
 def _with_grams(urls: DataFrame) -> DataFrame:
@@ -82,14 +84,14 @@ def _with_grams(urls: DataFrame) -> DataFrame:
     return urls.withColumn("grams", F.concat(_grams(host, "h", (3, 4, 5)), _grams(path, "p", (3,))))
 
 
-def train_url_model(labelled: DataFrame, buckets: int = 1 << 16, regularisation: float = 0.01) -> PipelineModel:
+def train_url_model(labelled: DataFrame, buckets: int = 1 << 16, regularisation: float = 0.001) -> PipelineModel:
     """Fits the regression on ``url`` and ``label`` (1 for unwanted). NULL labels are left out."""
     rows = _with_grams(labelled.select("url", "label").where(F.col("label").isNotNull()))
-    steps = [HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="features"), LogisticRegression(regParam=regularisation)]
+    steps = [HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="features"), LogisticRegression(regParam=regularisation, standardization=False)]
     return Pipeline(stages=steps).fit(rows)
 
 
-def filter_urls(pages: DataFrame, model: PipelineModel, rules=DEFAULT_RULES, key: str = "page_id", threshold: float = 0.5) -> DataFrame:
+def filter_urls(pages: DataFrame, model: PipelineModel, rules=DEFAULT_RULES, key: str = "page_id", threshold: float = 0.8) -> DataFrame:
     """Judges every URL: ``key``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block), ``block_score``.
 
     The verdict is that of the longest fitting rule, otherwise ``block`` where the model's probability
