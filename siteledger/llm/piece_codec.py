@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from siteledger.llm.common import map_texts
 
 SPACE = "▁"  # how the vocabulary writes a space
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+_WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 _CACHED_WORDS = 500_000
 
 
@@ -32,7 +32,7 @@ class PieceCodec:
     """Encodes and decodes with the vocabulary of one BPE model file with byte fallback.
 
     The model must leave texts as they are but for a space put in front, and have no piece with a space
-    after another character; then words are encoded one by one.
+    after another character or a line break beside one; then words are encoded one by one.
     """
 
     def __init__(self, model_path: str):
@@ -47,13 +47,16 @@ class PieceCodec:
         self.cost = {self.pieces[i]: -model.get_score(i) for i in plain}
         self.letters = {p for p in self.id_of if len(p) == 1}
         self.length = [len(p) for p in self.pieces]
-        if any(SPACE in p.lstrip(SPACE) for p in self.id_of):
-            raise ValueError(f"{model_path} has pieces that reach over a space")
+        if any(SPACE in p.lstrip(SPACE) or "\n" in p[1:] or "\n" in p[:-1] for p in self.id_of):
+            raise ValueError(f"{model_path} has pieces that reach over a space or a line break")
         self.automaton = ahocorasick.Automaton()
         for p, i in self.id_of.items():
             self.automaton.add_word(p, i)
         self.automaton.make_automaton()
         self.shown = ["" if model.is_control(i) else " ⁇ " if model.is_unknown(i) else self.pieces[i].replace(SPACE, " ") for i in ids]
+        for b in range(128):
+            self.shown[self.byte_ids[b]] = chr(b)
+        self.partial = {i for b, i in self.byte_ids.items() if b > 127}  # show a letter only together
         after_letter = {b for p in self.id_of for a, b in zip(p, p[1:]) if a.isalpha()}
         self.signs = "".join(c for c in string.punctuation + "\n" if c not in after_letter)
         self._fits: dict[int, bool] = {}
@@ -113,9 +116,9 @@ class PieceCodec:
                 tries = [i for i in reversed(found[at]) if length[i] < length[back]]
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
-        """Encodes one or more spaces and what follows them; signs behind the last letter on their own."""
+        """Encodes spaces and what follows them; signs behind the last letter on their own."""
         stem = word.rstrip(self.signs)
-        if stem == word or not stem[-1].isalpha():
+        if stem == word or not stem[-1:].isalpha():
             return self._remember(word, self._encode_letters)
         return (self._words.get(stem) or self._remember(stem, self._encode_letters)) + (
             self._words.get(word[len(stem) :]) or self._remember(word[len(stem) :], self._encode_known_and_bytes)
@@ -145,7 +148,7 @@ class PieceCodec:
     def _encode_letters(self, word: str) -> list[int]:
         rest = word.lstrip(SPACE)
         spaces = len(word) - len(rest)
-        out = self._encode_known_and_bytes(SPACE + rest)
+        out = self._encode_known_and_bytes(word[-len(rest) - 1 :] if rest else SPACE)
         if spaces > 1:
             # Space pieces cost more than any other, so they form last, from the spaces that are left over.
             left = spaces - 1
@@ -169,10 +172,10 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of some piece ids, without the space put in front."""
-        if self.byte_of.keys().isdisjoint(ids):
+        if self.partial.isdisjoint(ids):
             text = "".join(map(self.shown.__getitem__, ids))
         else:
-            raw = b"".join(bytes((self.byte_of[i],)) if i in self.byte_of else self.shown[i].encode() for i in ids)
+            raw = b"".join([bytes((self.byte_of[i],)) if i in self.partial else self.shown[i].encode() for i in ids])
             text = raw.decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
