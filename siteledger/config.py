@@ -95,9 +95,7 @@ class Settings:
     covered_sectors: tuple[str, ...] = field(default=PHASEOUT_COVERED_SECTORS)
     heavy_sectors: tuple[str, ...] = field(default=HEAVY_INDUSTRY_SECTORS)
     # Rows per bucket of the distributed ranking; buckets are sorted independently.
-    rank_rows_per_bucket: int = 2_000_000
-    # Largest number of rows a lookup table may have to be broadcast to every task.
-    broadcast_max_rows: int = 2_000_000
+    rank_rows_per_bucket: int = 200_000
 
 
 DEFAULT = Settings()

@@ -59,10 +59,11 @@ def pct(num: str | Column, den: str | Column) -> Column:
 def parse_decimal(c: str | Column) -> Column:
     """A string read as a finite decimal number after trimming blanks; NULL otherwise.
 
-    Comma decimals, ``nan``, ``Infinity`` and empty text do not parse.
+    Comma decimals, ``nan``, ``Infinity``, empty text and numbers too large for a double do not parse.
     """
     t = F.trim(col(c))
-    return F.when(t.rlike(_DECIMAL_PATTERN), t.try_cast("double")).otherwise(F.lit(None).cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(_DECIMAL_PATTERN) & (F.abs(value) < math.inf), value)
 
 
 def lenient_year(c: str | Column) -> Column:

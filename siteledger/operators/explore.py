@@ -5,20 +5,22 @@ values are alternatives (OR); across fields all must hold (AND); ``min_mt`` and
 report-year tonnage. A selection whose only chip has a NULL field selects every site.
 
 Resolution never pairs every site with every selection: each selection is joined to the sites through
-one "lead" field (its most selective categorical field) by an equi-join against a broadcast chip
-table of checked size, and its other fields are tested against small per-selection value arrays. A
+one "lead" field (its most selective categorical field) by an equi-join against the table of its
+chips, and its other fields are tested against small per-selection value arrays. A
 selection without categorical fields is joined through a constant pseudo-field every site carries.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.config import DEFAULT, Settings
+from siteledger.operators.allocation import allocation_vs_emissions, project_phaseout
 from siteledger.operators.ranking import rank_rows
 from siteledger.functions.columns import pct, rank_tier_of, to_mt
-from siteledger.functions.frames import broadcast_if_small
 
 # Categorical chip fields in lead preference order (most selective first), and the site column each
 # compares with.
@@ -83,7 +85,6 @@ def select_sites(site_attrs: DataFrame, selections: DataFrame, settings: Setting
         lead_vals = F.when(F.col("lead") == name, F.col(f"vals_{name}")).otherwise(lead_vals)
     lead_vals = F.when(F.col("lead") == _ANY, F.array(F.lit(_ANY))).otherwise(lead_vals)
     chips = rules.select("*", F.explode(lead_vals).alias("lead_value"))
-    chips = broadcast_if_small(chips, settings.broadcast_max_rows)
 
     keyed = site_attrs.select(
         "*",
@@ -139,24 +140,29 @@ def kpi_figures(members: DataFrame, group: str, total_em) -> DataFrame:
 KPI_COLUMNS = ("installations", "mt_2025", "share_pct", "change_pct", "alloc_mt", "coverage_pct", "closures")
 
 
-def selection_kpis(selected: DataFrame, sites_alloc: DataFrame, selections: DataFrame) -> DataFrame:
-    """Figures per selection id; an empty selection gives 0 sites and NULL figures."""
+def answer_cards(members: DataFrame, sites_alloc: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """The answer figures for every row of ``groups``; ``members`` lists the sites of each.
+
+    A group without sites has 0 installations, 0 closures and NULL for the other figures.
+    """
     total = sites_alloc.agg(F.sum("em_2025_t")).scalar()
-    members = selected.join(sites_alloc, "installation_id", "inner")
-    k = kpi_figures(members, "selection_id", total)
-    out = selection_ids(selections).join(k, "selection_id", "left")
-    return out.select(
-        "selection_id",
-        F.coalesce("installations", F.lit(0)).alias("installations"),
-        "mt_2025",
-        "share_pct",
-        "change_pct",
-        "alloc_mt",
-        "coverage_pct",
-        F.coalesce("closures", F.lit(0)).alias("closures"),
+    k = kpi_figures(members.join(sites_alloc, "installation_id", "inner"), group, total)
+    counts = ("installations", "closures")
+    return groups.join(k, group, "left").select(
+        group, *[F.coalesce(c, F.lit(0)).alias(c) if c in counts else F.col(c) for c in KPI_COLUMNS]
     )
 
 
+def selection_kpis(selected: DataFrame, sites_alloc: DataFrame, selections: DataFrame) -> DataFrame:
+    """Answer figures per selection id."""
+    return answer_cards(selected, sites_alloc, selection_ids(selections), "selection_id")
+
+
+def area_cards(in_areas: DataFrame, sites_alloc: DataFrame, areas: DataFrame) -> DataFrame:
+    """Answer figures per drawn area, over the sites inside it; a site in several areas counts in each."""
+    return answer_cards(in_areas, sites_alloc, areas.select("area_id"), "area_id")
+
+
 BREAKDOWN_DIMENSIONS = (("sector", "sector"), ("country", "country"), ("holder", "account_holder"), ("nuts2", "nuts2"))
 
 
@@ -259,6 +265,49 @@ def selection_yearly_series(selected: DataFrame, scoped_years: DataFrame, settin
     )
 
 
+def selection_allocation(selected: DataFrame, scoped_years: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per selection and year of the allocation window: emitted against freely allocated tonnes of its sites."""
+    folded = scoped_years.select("installation_id", "yr", F.col("em_sum").alias("em"), F.col("alloc_sum_pos").alias("alloc"))
+    return allocation_vs_emissions(selected.join(folded, "installation_id"), ("selection_id",), settings)
+
+
+def selection_phaseout(selected: DataFrame, sites_alloc: DataFrame, selections: DataFrame, factors: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per selection, its free allocation projected over the phase-out years; zeros for an empty selection."""
+    members = selection_ids(selections).join(selected, "selection_id", "left")
+    members = members.join(sites_alloc.select("installation_id", "sector", "alloc_t"), "installation_id", "left")
+    return project_phaseout(members, factors, ("selection_id",), settings)
+
+
+def compare_yearly_series(series: DataFrame, comparisons: DataFrame) -> DataFrame:
+    """The yearly tonnes of both sides of every comparison, and B - A; a year appears if either side has it."""
+    sides = comparisons.select("comparison_id", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("side"), F.col(f"{s}_selection_id").alias("selection_id")) for s in ("a", "b")
+    ])).alias("s")).select("comparison_id", "s.*")
+    of = lambda s: F.max(F.when(F.col("side") == s, F.col("tonnes"))).alias(f"{s}_tonnes")
+    both = sides.join(series.select("selection_id", "year", "tonnes"), "selection_id").groupBy("comparison_id", "year").agg(of("a"), of("b"))
+    return both.withColumn("diff_tonnes", F.col("b_tonnes") - F.col("a_tonnes"))
+
+
+def compare_context(selections: DataFrame, comparisons: DataFrame, intensity: DataFrame, national: DataFrame) -> DataFrame:
+    """Context figures of comparisons: intensities of a side that is one region, national share of one that is one country.
+
+    A side is one region or one country if its selection has a single chip and that names it. Every
+    comparison has a row for each figure, with NULL where a side is not of that kind.
+    """
+    chips = selections.where(F.col("field").isNotNull()).select("selection_id", "field", "value").distinct()
+    single = chips.groupBy("selection_id").agg(F.count(F.lit(1)).alias("n"), F.min("field").alias("field"), F.min("value").alias("value")).where("n = 1")
+    figures = [("nuts2", "t_per_inhabitant", intensity), ("nuts2", "t_per_meur_gdp", intensity), ("country", "share_pct", national)]
+    known = reduce(DataFrame.union, [
+        table.select(F.lit(field).alias("field"), F.col(field).alias("value"), F.lit("national_share_pct" if c == "share_pct" else c).alias("metric"), F.col(c).alias("v"))
+        for field, c, table in figures
+    ])
+    side = single.join(known, ["field", "value"]).select("selection_id", "metric", "v")
+    out = comparisons.select("comparison_id", "a_selection_id", "b_selection_id", F.explode(F.array(*map(F.lit, ("t_per_inhabitant", "t_per_meur_gdp", "national_share_pct")))).alias("metric"))
+    for s in ("a", "b"):
+        out = out.join(side.toDF(f"{s}_selection_id", "metric", f"{s}_value"), [f"{s}_selection_id", "metric"], "left")
+    return out.select("comparison_id", "metric", "a_value", "b_value", (F.col("b_value") - F.col("a_value")).alias("diff"))
+
+
 def selection_top_sites(selected: DataFrame, sites: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per selection, its k largest report-year emitters.
 

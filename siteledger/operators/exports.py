@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.sources.sinks import CSV_WRITE
 from siteledger.config import DEFAULT, Settings
 from siteledger.functions.columns import lenient_year, round_half_away, to_mt
 
@@ -194,4 +195,4 @@ def write_selection_csvs(rows: DataFrame, path: str, partitions: int | None = No
     order = [F.col("selection_id").asc(), F.col("mt_2025").desc_nulls_last(), F.col("id").asc()]
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
     out = csv_ready(rows).repartitionByRange(n, *order).sortWithinPartitions(*order)
-    out.write.mode("errorifexists").partitionBy("selection_id").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("errorifexists").partitionBy("selection_id").options(**CSV_WRITE).csv(path)

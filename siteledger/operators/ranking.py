@@ -1,11 +1,10 @@
 """Exact global and per-group ranking without a single-partition window.
 
-A plain ``row_number() OVER (ORDER BY ...)`` moves every row into one task. Instead, the rows are cut
-into ordered buckets at cut points taken from a sample of the ordering key (group columns included);
-each bucket is ranked on its own, and the counts and running sums of earlier buckets are added from a
-small table. The result is exact whatever the cut points: a cut only decides where one bucket ends.
-Because the cut points span the whole composite key, a group holding most of the rows is split across
-many buckets instead of landing in one task.
+A plain ``row_number() OVER (ORDER BY ...)`` moves every row into one task. Instead, Spark range-partitions the
+rows by the ordering key (group columns included); each range is ranked on its own, and the counts and
+running sums of earlier ranges are added from a small table. The result is exact wherever the ranges end.
+Because they span the whole composite key, a group holding most of the rows is split across many ranges
+instead of landing in one task.
 """
 
 from __future__ import annotations
@@ -17,53 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.config import DEFAULT, Settings
-
-# Sample rows drawn per bucket to place the cut points.
-_SAMPLES_PER_BUCKET = 40
-_SEED = 20250101
-
-
-def _after_or_equal(keys: Sequence[tuple[str, bool]], cut: Sequence) -> Column:
-    """Whether a row sorts at or after ``cut`` in the ordering ``keys`` of (column, descending)."""
-    expr = F.lit(True)
-    # Build from the last key backwards: (k_i after c_i) or (k_i == c_i and rest).
-    for (name, desc), value in reversed(list(zip(keys, cut))):
-        c = F.col(name)
-        v = F.lit(value)
-        after = (c < v) if desc else (c > v)
-        expr = after | ((c == v) & expr)
-    return expr
-
-
-def _bucket_of(keys: Sequence[tuple[str, bool]], cuts: list[tuple], lo: int, hi: int) -> Column:
-    """Bucket number (count of cut points at or before the row) as a balanced comparison tree.
-
-    Each row evaluates about log2(len(cuts)) comparisons instead of one per cut point.
-    """
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_after_or_equal(keys, cuts[mid]), _bucket_of(keys, cuts, mid + 1, hi)).otherwise(
-        _bucket_of(keys, cuts, lo, mid)
-    )
-
+from siteledger.session import ensure_checkpoint_dir
 
 def _ordering(keys: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(k).desc() if d else F.col(k).asc() for k, d in keys]
 
 
-# Upper bound on buckets: keeps the comparison tree small; beyond it buckets simply grow (each is
-# sorted by one task with spilling, so a larger bucket costs time, not correctness).
-_MAX_BUCKETS = 1024
-
-
-def _num_buckets(df: DataFrame, n: int, settings: Settings) -> int:
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    wanted = max(floor, math.ceil(n / settings.rank_rows_per_bucket))
-    return max(1, min(wanted, n, _MAX_BUCKETS))
-
-
 def rank_rows(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
@@ -80,24 +38,16 @@ def rank_rows(
     over the rows ranked at or before the row within its group.
     """
     keys = [(g, False) for g in partition_by] + list(order)
-    key_names = [k for k, _ in keys]
     n = df.count()
     if n == 0:
         out = df.withColumn(rank_col, F.lit(None).cast("int"))
         if running_sum:
             out = out.withColumn(running_col, F.lit(None).cast("double"))
         return out
-    buckets = _num_buckets(df, n, settings)
-    fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / n)
-    sample = df.select(*key_names).sample(False, fraction, _SEED).orderBy(*_ordering(keys)).collect()
-    cuts: list[tuple] = []
-    for i in range(1, buckets):
-        if not sample:
-            break
-        row = tuple(sample[min(len(sample) - 1, (i * len(sample)) // buckets)])
-        if not cuts or row != cuts[-1]:
-            cuts.append(row)
-    b = df.withColumn("_bucket", _bucket_of(keys, cuts, 0, len(cuts)))
+    # Written once, so that both uses below see the same ranges.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranges = df.repartitionByRange(math.ceil(n / settings.rank_rows_per_bucket), *_ordering(keys))
+    b = ranges.withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
     group = list(partition_by)
     aggs = [F.count(F.lit(1)).alias("_n")]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from siteledger.config import DEFAULT, Settings
 from siteledger.functions.columns import to_mt
-from siteledger.functions.frames import broadcast_if_small
 
 GRAM = 3
 
@@ -86,7 +85,6 @@ def search_entities(entity_rows: DataFrame, terms: DataFrame, settings: Settings
             )
         ).alias("gram"),
     )
-    t = broadcast_if_small(t, settings.broadcast_max_rows)
     j = indexed.join(t, "gram", "inner")
     hit = F.coalesce(F.contains(lab, F.col("term")), F.lit(False)) | F.coalesce(F.contains(key, F.col("term")), F.lit(False))
     return j.where(hit).select("term", "kind", "key", "label", "sites", "mt_2025")

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.config import ASSIGNED_INSIDE, ASSIGNED_NEAREST, DEFAULT, Settings
-from siteledger.functions.frames import broadcast_if_small
 
 _MULTIPOLYGON = "array<array<array<array<double>>>>"
 
@@ -92,19 +91,18 @@ def point_part_matches(
 ) -> DataFrame:
     """Per point and candidate part: ``(id, key, inside, dist)``.
 
-    ``points`` has ``id``, ``px`` (longitude) and ``py`` (latitude). The cell and part tables are
-    broadcast after a size check, so the points are never shuffled for the join. With ``keep_all``
+    ``points`` has ``id``, ``px`` (longitude) and ``py`` (latitude). Spark broadcasts
+    the cell and part tables where their bytes allow it, and the points are then not shuffled. With ``keep_all``
     the joins are left outer joins and a point without candidates keeps one row with NULL ``key``.
     The geometry is evaluated only inside the padded box; ``dist`` only for points not inside.
     """
     cs = settings.grid_cell_deg
     how = "left" if keep_all else "inner"
-    cells = broadcast_if_small(part_cells(parts, cs, pad), settings.broadcast_max_rows)
-    shapes = broadcast_if_small(parts, settings.broadcast_max_rows)
+    cells = part_cells(parts, cs, pad)
     p = points.select(
         "id", "px", "py", F.floor(F.col("px") / cs).alias("cx"), F.floor(F.col("py") / cs).alias("cy")
     )
-    cand = p.join(cells, ["cx", "cy"], how).join(shapes, ["key", "part"], how)
+    cand = p.join(cells, ["cx", "cy"], how).join(parts, ["key", "part"], how)
     in_pad = (
         F.col("px").between(F.col("xmin") - pad, F.col("xmax") + pad)
         & F.col("py").between(F.col("ymin") - pad, F.col("ymax") + pad)

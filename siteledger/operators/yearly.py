@@ -19,8 +19,13 @@ from siteledger.operators.ranking import rank_rows
 
 
 def yearly_status(scoped_years: DataFrame, sites: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """``(year, installation_id, em_t, status, rank, base_t, change_pct)`` per site and year with rows."""
-    y = scoped_years.select(*SITE_KEY, "installation_id", "yr", "em_max", "pos_sum", "n_pos")
+    """``(year, installation_id, em_t, status, rank, base_t, change_pct)`` for every site and reporting year.
+
+    The years are those of the panel. A site without a row in a year has NULL tonnes and still a status.
+    """
+    years = scoped_years.select(F.col("yr").cast("int").alias("yr")).distinct().agg(F.array_sort(F.collect_set("yr"))).scalar()
+    every = sites.select(*SITE_KEY, "installation_id", F.explode(years).alias("yr"))
+    y = every.join(scoped_years.select(*SITE_KEY, "yr", "em_max", "pos_sum", "n_pos"), [*SITE_KEY, "yr"], "left")
     w = Window.partitionBy(*SITE_KEY).orderBy("yr")
     base_w = w.rangeBetween(-4, -2)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -20,13 +20,14 @@ from siteledger.operators import (
     neighbours,
     reports,
     search,
+    selection_reports,
     spatial,
     yearly,
 )
 from siteledger.operators import extract as ex
 from siteledger.plans import pipeline, summary
 from siteledger.plans.model import SiteModel
-from siteledger.session import run_folder
+from siteledger.session import ensure_checkpoint_dir, run_folder
 from siteledger.sources.tables import InputTables
 from siteledger.streaming import panel_streams
 
@@ -191,6 +192,21 @@ def value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.value_audit(m.clean, m.extract)
 
 
+def same_site_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change since 2013 for the same installations, apart from sites that left or joined."""
+    m = _model(spark, base_dir)
+    return reports.same_site_trend(m.sites, m.scoped_years, m.settings)
+
+
+def audit_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated, conflicting and unregistered panel rows per registry and year; the flagged rows are written out."""
+    t = InputTables.from_dir(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    site_years = reports.panel_site_years(t.panel, t.registry).checkpoint()
+    reports.flagged_panel_rows(t.panel, site_years).write.parquet(run_folder(spark, "flagged-panel-rows"))
+    return reports.audit_panel(site_years)
+
+
 # --- allocation -------------------------------------------------------------------------------
 
 
@@ -363,6 +379,54 @@ def selection_top_sites(spark: SparkSession, base_dir: str) -> DataFrame:
     return explore.selection_top_sites(m.selected, m.sites, m.settings)
 
 
+def selection_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selection and year: emitted against freely allocated tonnes of its sites, coverage and balance."""
+    m = _model(spark, base_dir)
+    return explore.selection_allocation(m.selected, m.scoped_years, m.settings)
+
+
+def selection_phaseout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selection, its free allocation under the phase-out of covered sectors."""
+    m = _model(spark, base_dir)
+    return explore.selection_phaseout(m.selected, m.sites_alloc, m.tables.selections, m.tables.phaseout, m.settings)
+
+
+def area_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer figures for every area drawn on the map."""
+    m = _model(spark, base_dir)
+    return explore.area_cards(spatial.sites_in_areas(m.eligible, m.tables.areas, m.settings), m.sites_alloc, m.tables.areas)
+
+
+def compare_yearly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paired yearly tonnes of both sides of every comparison."""
+    m = _model(spark, base_dir)
+    return explore.compare_yearly_series(explore.selection_yearly_series(m.selected, m.scoped_years, m.settings), m.tables.comparisons)
+
+
+def compare_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tonnes per inhabitant and per GDP, and national share, of comparison sides that are one region or country."""
+    m = _model(spark, base_dir)
+    intensity = context.regional_intensity(m.extract, m.assignment, m.region_context)
+    return explore.compare_context(m.tables.selections, m.tables.comparisons, intensity, context.national_share(m.extract, m.inventory))
+
+
+def build_selection_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of every selection's one-page report, also written as one document per selection."""
+    m = _model(spark, base_dir)
+    m.__dict__["selected"] = m.selected.checkpoint()  # read by every section
+    lines = selection_reports.report_lines(
+        m.tables.selections,
+        m.kpis,
+        explore.breakdown(m.selected, m.site_attrs),
+        explore.selection_yearly_series(m.selected, m.scoped_years, m.settings),
+        explore.selection_allocation(m.selected, m.scoped_years, m.settings),
+        explore.selection_phaseout(m.selected, m.sites_alloc, m.tables.selections, m.tables.phaseout, m.settings),
+        explore.selection_top_sites(m.selected, m.sites, m.settings),
+    ).checkpoint()
+    selection_reports.write_reports(lines, m.tables.selections, run_folder(spark, "selection-reports"))
+    return lines
+
+
 def export_selection_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per selection, the 45-column rows of its sites (the rows the CSV export writes)."""
     m = _model(spark, base_dir)
@@ -424,13 +488,13 @@ def neighbour_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def neighbour_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site: neighbours within 25 km and their combined report-year tonnage."""
     m = _model(spark, base_dir)
-    return neighbours.neighbour_counts(m.extract, neighbours.neighbour_pairs(m.eligible, m.settings))
+    return neighbours.neighbour_counts(m.extract, m.settings)
 
 
 def industrial_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected clusters of sites chained within 25 km: cluster id, size and tonnage per site."""
     m = _model(spark, base_dir)
-    return neighbours.industrial_clusters(m.extract, neighbours.neighbour_pairs(m.eligible, m.settings))
+    return neighbours.industrial_clusters(m.extract, m.settings)
 
 
 def coordinate_outliers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def start_changelog_query(aggregated: DataFrame, state_dir: str, out_dir: str, n
 
 
 def run_site_profiles(spark: SparkSession, folder: str, state_dir: str, out_dir: str, pattern: str = "*.parquet",
-                      files_per_batch: int | None = 1, settings: Settings = DEFAULT) -> DataFrame:
+                      files_per_batch: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Process every panel file available now, then return the current per-site profiles."""
     q = start_changelog_query(
         site_profile_aggregation(read_panel_stream(spark, folder, pattern, files_per_batch), settings),
@@ -161,7 +161,7 @@ def run_site_profiles(spark: SparkSession, folder: str, state_dir: str, out_dir:
 
 
 def run_yearly_totals(spark: SparkSession, folder: str, state_dir: str, out_dir: str, pattern: str = "*.parquet",
-                      files_per_batch: int | None = 1, settings: Settings = DEFAULT) -> DataFrame:
+                      files_per_batch: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Process every panel file available now, then return the current per-year totals."""
     q = start_changelog_query(
         yearly_totals_aggregation(read_panel_stream(spark, folder, pattern, files_per_batch), settings),
