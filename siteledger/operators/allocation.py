@@ -79,61 +79,3 @@ def project_phaseout(
         F.col("_o").alias("other_mt"),
         (F.col("_c") * F.col("f.factor") + F.col("_o")).alias("total_mt"),
     )
-
-
-# DuckDB cross-check SQL for the allocation jobs.
-_ALLOC_CTE = """alloc AS (
-  SELECT s.installation_id,
-         (SELECT max(p.alloc) FROM panel p WHERE p.rc = s.rc AND p.iid = s.iid AND p.yr = 2025 AND p.alloc > 0) AS alloc_t
-  FROM sites s)"""
-
-
-def _crosscheck_sql() -> dict[str, str]:
-    from siteledger.functions.sqltext import mt, pct, rnd
-    from siteledger.operators.classify import _with_sites
-
-    alloc_mt = rnd(f"sum({rnd(mt('a.alloc_t'), 6)})", 1)
-
-    def vs(by: str | None) -> str:
-        key = f"s.{by}, " if by else ""
-        return _with_sites(
-            f"""SELECT {key}p.yr AS year, CAST(sum(p.em) AS BIGINT) AS emitted_t,
-       CAST(sum(p.alloc) FILTER (WHERE p.alloc > 0) AS BIGINT) AS allocated_t,
-       {pct('sum(p.alloc) FILTER (WHERE p.alloc > 0)', 'sum(p.em)')} AS coverage_pct,
-       CAST(sum(p.alloc) FILTER (WHERE p.alloc > 0) - sum(p.em) AS BIGINT) AS balance_t
-FROM panel p JOIN sites s ON s.rc = p.rc AND s.iid = p.iid
-WHERE p.yr BETWEEN 2021 AND 2025 GROUP BY {key}p.yr"""
-        )
-
-    def phase(by: str | None) -> str:
-        key = f"{by}, " if by else ""
-        fac = "" if by else "f.factor, "
-        return _with_sites(
-            f""", {_ALLOC_CTE},
-g AS (SELECT {key}coalesce(sum({mt('a.alloc_t')}) FILTER (WHERE sector IN ('Cement & lime', 'Iron, steel & metals')), 0) AS c,
-             coalesce(sum({mt('a.alloc_t')}) FILTER (WHERE sector NOT IN ('Cement & lime', 'Iron, steel & metals')), 0) AS o
-      FROM sites s LEFT JOIN alloc a USING (installation_id) {'GROUP BY ' + by if by else ''})
-SELECT {key}f.year, {fac}g.c * f.factor AS covered_mt, g.o AS other_mt, g.c * f.factor + g.o AS total_mt
-FROM g, phaseout_factors f"""
-        )
-
-    return {
-        "allocation_summary": _with_sites(
-            f""", {_ALLOC_CTE}
-SELECT {alloc_mt} AS alloc_mt, count(*) AS installations_with_allocation,
-       sum(CASE WHEN s.em_2025_t > 0 AND a.alloc_t > s.em_2025_t THEN 1 ELSE 0 END) AS installations_surplus
-FROM alloc a JOIN sites s USING (installation_id) WHERE a.alloc_t IS NOT NULL"""
-        ),
-        "allocation_by_sector": _with_sites(
-            f""", {_ALLOC_CTE}
-SELECT s.sector, {alloc_mt} AS alloc_mt, {rnd(mt('sum(s.em_2025_t)'), 1)} AS em_mt
-FROM sites s LEFT JOIN alloc a USING (installation_id) GROUP BY s.sector"""
-        ),
-        "allocation_vs_emissions": vs(None),
-        "allocation_vs_emissions_by_sector": vs("sector"),
-        "project_phaseout": phase(None),
-        "phaseout_by_country": phase("country"),
-    }
-
-
-ALLOCATION_CROSSCHECK_SQL = _crosscheck_sql()

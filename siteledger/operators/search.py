@@ -92,7 +92,6 @@ def search_entities(entity_rows: DataFrame, terms: DataFrame, settings: Settings
 
 # DuckDB cross-check SQL: every normalised term against every entity, with plain ``contains``.
 def _crosscheck_sql() -> str:
-    from siteledger.operators.classify import SITES_CTES
     from siteledger.operators.extract import SITE_EXTRACT_CTES
     from siteledger.operators.spatial import assignment_ctes_sql
 
@@ -100,7 +99,7 @@ def _crosscheck_sql() -> str:
         "WITH "
         + SITE_EXTRACT_CTES.strip()
         + ",\n"
-        + SITES_CTES.strip()
+        + "sites AS (SELECT * FROM extract)"
         + ",\n"
         + assignment_ctes_sql()
         + r""",

@@ -9,9 +9,13 @@ import math
 import os
 from collections.abc import Callable
 
+import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from siteledger.functions.columns import rank_tier_of
+from siteledger.plans.model import SiteModel
+
 TABLES = (
     "installations",
     "installation_years",
@@ -25,10 +29,16 @@ TABLES = (
 )
 
 
-def duckdb_rows(sql: str, base_dir: str) -> pd.DataFrame:
-    import duckdb
+def site_classes(spark: SparkSession, base_dir: str):
+    """The classes and ranks of all sites, for check SQL that starts from them."""
+    ranked = SiteModel.from_dir(spark, base_dir, materialize=True).ranked
+    return ranked.select("installation_id", "sector", "status", "revoked_year", "rank_2025", rank_tier_of("rank_2025").alias("rank_tier")).toArrow()
+
 
+def duckdb_rows(sql: str, base_dir: str, spark: SparkSession | None = None) -> pd.DataFrame:
     con = duckdb.connect()
+    if "site_classes" in sql:
+        con.register("site_classes", site_classes(spark, base_dir))
     for t in TABLES:
         p = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(p):
@@ -106,4 +116,4 @@ def check(
     rel: float = 1e-9,
     abs_: float = 1e-9,
 ) -> list[str]:
-    return compare(job(spark, base_dir), duckdb_rows(sql, base_dir), rel, abs_)
+    return compare(job(spark, base_dir), duckdb_rows(sql, base_dir, spark), rel, abs_)
