@@ -44,14 +44,19 @@ def _single(spark: SparkSession, base_dir: str) -> SiteModel:
     return SiteModel.from_dir(spark, base_dir, materialize=False)
 
 
+def _run(spark: SparkSession, base_dir: str, name: str) -> pipeline.FullRefresh:
+    """The pipeline's stages over one input folder, publishing into a new run folder."""
+    return pipeline.FullRefresh(spark, InputTables.from_dir(spark, base_dir), run_folder(spark, name))
+
+
 # --- extract and classification ---------------------------------------------------------------
 
 
 def build_site_extract(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The checked extract: 26 columns, one row per stationary geolocated site; raises on a failed gate."""
-    m = _model(spark, base_dir)
-    ex.gate_extract(m.extract)
-    return ex.published_columns(m.extract)
+    """Publishes the checked extract with its provenance and map layer, and returns it: one row per stationary geolocated site."""
+    run = _run(spark, base_dir, "extract")
+    run.stage_extract()
+    return spark.read.parquet(run.pub.path("extract"))
 
 
 def extract_checks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,9 +65,10 @@ def extract_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def provenance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Provenance record of the extract: rows, column names, stationary sites, sites dropped for coordinates, snapshot dates."""
-    m = _model(spark, base_dir)
-    return ex.provenance(m.tables.registry, m.extract)
+    """Provenance record of the extract, written as JSON next to it: rows, columns, stationary sites, sites dropped, snapshot dates."""
+    run = _run(spark, base_dir, "extract")
+    run.stage_extract()
+    return ex.provenance(run.tables.registry, run.published_extract())
 
 
 def classify_sites(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,8 +252,8 @@ def phaseout_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assign_site_regions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Region of every extract site: containing region, else nearest within 0.05 degrees, flagged."""
-    return _model(spark, base_dir).assignment
+    """Region of every extract site, also published as CSV: containing region, else nearest within 0.05 degrees, flagged."""
+    return _run(spark, base_dir, "assignment").publish_assignment(_single(spark, base_dir).eligible)
 
 
 def region_overlap_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,8 +293,10 @@ def national_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_region_context(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Name, country, GDP and population of every region holding at least one site."""
-    return _model(spark, base_dir).region_context
+    """Name, country, GDP and population of every region holding a site; the whole context is published as one document."""
+    m = _model(spark, base_dir)
+    _run(spark, base_dir, "context").publish_context(m)
+    return m.region_context
 
 
 def region_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -428,10 +436,9 @@ def build_selection_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_selection_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per selection, the 45-column rows of its sites (the rows the CSV export writes)."""
-    m = _model(spark, base_dir)
-    rows = m.selected.join(m.site_table.withColumnRenamed("id", "installation_id"), "installation_id", "inner")
-    return rows.select("selection_id", F.col("installation_id").alias("id"), *exports.SITE_TABLE_COLUMNS[1:])
+    """Per selection, the 45-column rows of its sites, written as one CSV each."""
+    m, run = _model(spark, base_dir), _run(spark, base_dir, "selections")
+    return run.publish_selections(run.publish_site_table(m), m.selected)
 
 
 def search_entities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -462,8 +469,8 @@ def concentration_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_site_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 45-column per-site table at tonne precision."""
-    return _model(spark, base_dir).site_table
+    """The 45-column per-site table at tonne precision, published as ordered CSV and read back."""
+    return _run(spark, base_dir, "site-table").publish_site_table(_model(spark, base_dir))
 
 
 def marker_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -472,9 +479,9 @@ def marker_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def point_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One GeoJSON point feature per drawn site."""
-    t = _model(spark, base_dir).site_table
-    return exports.point_features(t, exports.marker_metrics(t))
+    """One GeoJSON point feature per drawn site, also written one per line."""
+    run = _run(spark, base_dir, "features")
+    return run.publish_features(run.publish_site_table(_model(spark, base_dir)))
 
 
 # --- neighbourhoods ---------------------------------------------------------------------------
@@ -547,7 +554,7 @@ def reconcile_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole pipeline into a fresh run folder; one row per published output with its rows."""
+    """Run the whole pipeline into a fresh run folder; one row per published output with its path."""
     run = run_folder(spark, "full-refresh")
     result = pipeline.full_refresh(spark, InputTables.from_dir(spark, base_dir), run)
     return pipeline.published_outputs(spark, result)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siteledger.operators import classify, exports
 from siteledger.plans import queries as Q
-from siteledger.plans.crosscheck import compare
+from crosscheck import compare
 from siteledger.plans.model import SiteModel
 from siteledger.sources.tables import read_assignment, read_panel
 from tables import site, write_folder, year

@@ -13,7 +13,7 @@ from siteledger.config import Settings
 from siteledger.operators.extract import clean_panel, history_profile
 from siteledger.operators.ranking import exact_median, rank_rows
 from siteledger.plans.pipeline import FullRefresh, STAGES
-from siteledger.plans.crosscheck import compare
+from crosscheck import compare
 from siteledger.sources import sinks
 from siteledger.sources.tables import InputTables
 from siteledger.streaming import panel_streams as S
