@@ -22,8 +22,9 @@ from siteledger.config import (
     STATUS_LABELS,
 )
 
-# A decimal number: optional sign, digits with an optional fraction, optional exponent.
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits with an optional fraction, optional exponent. Up to 200 digits
+# and a positive exponent below 100 always fit a double, so nothing that matches becomes infinite.
+_DECIMAL_PATTERN = r"^[+-]?([0-9]{1,200}\.?[0-9]*|\.[0-9]+)([eE](\+?0*[0-9]{1,2}|-[0-9]+))?$"
 
 
 def col(c: str | Column) -> Column:
@@ -62,8 +63,7 @@ def parse_decimal(c: str | Column) -> Column:
     Comma decimals, ``nan``, ``Infinity``, empty text and numbers too large for a double do not parse.
     """
     t = F.trim(col(c))
-    value = t.try_cast("double")
-    return F.when(t.rlike(_DECIMAL_PATTERN) & (F.abs(value) < math.inf), value)
+    return F.when(t.rlike(_DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def lenient_year(c: str | Column) -> Column:
