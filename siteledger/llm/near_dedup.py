@@ -3,9 +3,11 @@
 1. Every text becomes the multiset of its five-word shingles, stored once as hashes.
 2. Document frequencies give the shingle weights, and improved consistent weighted sampling draws samples
    that two texts share with a probability equal to their weighted Jaccard similarity.
-3. Samples are banded. Within a bucket of one band, every text is compared with one leader, chosen anew for
-   each bucket, so a bucket of n texts costs n comparisons and a text meets up to as many leaders as bands.
-4. Pairs with a weighted Jaccard similarity from the threshold on are links; groups are their components.
+3. Samples are banded. Within a bucket of one band, every text is first compared with one leader, chosen anew
+   for each bucket, so that large families of near copies come together at the cost of one comparison a text.
+4. Where a bucket still holds several groups, the texts outside its largest group are compared with all texts of
+   the bucket, block by block, so no pair that shares a bucket is passed over.
+5. Pairs with a weighted Jaccard similarity from the threshold on are links; groups are their components.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from siteledger.functions.components import connected_components
 from siteledger.llm.common import map_texts, staged
 
 SHINGLE_WORDS = 5
+_BLOCK = 256  # texts on either side of a block of comparisons
 _FREQUENCY_BITS = 16  # document frequencies are counted for groups of shingles with equal low bits
 _FREQUENCY_MASK = (1 << _FREQUENCY_BITS) - 1
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
@@ -94,6 +98,38 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float
     return shared / (weigh(x, n) + weigh(y, m) - shared)
 
 
+def _elements(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of some texts, each with its text's number, in order; a repeat within a text is an element of its own."""
+    hashes = np.concatenate(texts).astype(np.uint64)
+    text = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    at = np.arange(len(hashes))
+    new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])))
+    element = hashes << np.uint64(32) | (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
+    order = np.argsort(element, kind="stable")
+    return element[order], text[order]
+
+
+def similarities(a: list[np.ndarray], b: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarities of all texts in ``a`` with all in ``b``, by matrix products over shared shingles."""
+    weigh = lambda element: weights[(element >> np.uint64(32)).astype(np.int64) & _FREQUENCY_MASK]
+    (x, text_a), (y, text_b) = _elements(a), _elements(b)
+    total = np.bincount(text_a, weigh(x), len(a))[:, None] + np.bincount(text_b, weigh(y), len(b))
+    common = np.intersect1d(x, y)
+    shared = np.zeros(total.shape)
+    for at in range(0, len(common), 4096):
+        part = common[at : at + 4096]
+        sides = []
+        for element, text, size in ((x, text_a, len(a)), (y, text_b, len(b))):
+            within = slice(np.searchsorted(element, part[0]), np.searchsorted(element, part[-1], "right"))
+            column = np.searchsorted(part, element[within])
+            real = part[column] == element[within]
+            side = np.zeros((size, len(part)))
+            side[text[within][real], column[real]] = 1
+            sides.append(side)
+        shared += (sides[0] * weigh(part)) @ sides[1].T
+    return shared / (total - shared)
+
+
 def _hash_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``digest`` (equal for equal word sequences), ``hashes``; both NULL for texts without words."""
 
@@ -131,6 +167,41 @@ def shingle_weights(hashed: DataFrame) -> np.ndarray:
     return np.clip(np.log10(frequency[-1] / frequency[:-1]), 0.5, 1.0)
 
 
+def _links_between_groups(met: DataFrame, hashed: DataFrame, sampler: Broadcast, threshold: float) -> DataFrame:
+    """Links that the comparison with leaders left out, as ``src`` and ``dst``, the labels of two groups.
+
+    ``met`` has ``bucket``, ``doc_id`` and ``label`` (the group so far) of the texts that met a leader. In each
+    bucket with several groups, the texts outside the largest one are open. Open texts and all texts are dealt
+    to blocks, and every pair of blocks is one small group of rows, however large the bucket. Only links leave it.
+    """
+    spark = met.sparkSession
+    sizes = met.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    blocks_of = lambda n: F.ceil(n / _BLOCK)
+    mixed = mixed.select("bucket", F.col("main.label").alias("main"), blocks_of(F.col("n")).alias("blocks"), blocks_of(F.col("n") - F.col("main.n")).alias("open_blocks"))
+
+    own = lambda blocks: F.array(F.pmod(F.xxhash64("doc_id"), F.col(blocks)))
+    every = lambda blocks: F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+    rows = met.join(staged(spark, mixed, "mixed-buckets"), "bucket")
+    deal = lambda df, is_open, i, j: df.select("bucket", "doc_id", "label", F.lit(is_open).alias("open"), i.alias("i"), j.alias("j"))
+    dealt = deal(rows.where("label <> main"), True, own("open_blocks"), every("blocks")).union(deal(rows, False, every("open_blocks"), own("blocks")))
+    dealt = staged(spark, dealt.withColumn("i", F.explode("i")).withColumn("j", F.explode("j")), "blocks")
+
+    def compare(block: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(h.as_buffer(), np.uint32) for h in block["hashes"]]
+        is_open, label = np.array(block["open"]), np.array(block["label"])
+        a, b = np.flatnonzero(is_open), np.flatnonzero(~is_open)
+        found = np.zeros((0, 2), np.int64)
+        if len(a) and len(b):
+            x, y = np.nonzero(similarities([hashes[i] for i in a], [hashes[i] for i in b], sampler.value.weights) >= threshold)
+            found = np.unique(np.sort(np.stack([label[a[x]], label[b[y]]], axis=1), axis=1), axis=0)
+            found = found[found[:, 0] < found[:, 1]]
+        return pa.table({"src": found[:, 0], "dst": found[:, 1]})
+
+    with_hashes = dealt.join(hashed.select("doc_id", "hashes"), "doc_id")
+    return with_hashes.groupBy("bucket", "i", "j").applyInArrow(compare, "src bigint, dst bigint")
+
+
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 12, rows: int = 4) -> DataFrame:
     """Groups near-duplicates: ``doc_id``, ``class_id``, ``class_size``, ``kept`` for every document.
 
@@ -159,8 +230,8 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
     flipped = F.col("doc_id").bitwiseXOR(F.col("bucket"))
     leaders = buckets.groupBy("bucket").agg(F.min(flipped).alias("m"), F.count(F.lit(1)).alias("n")).where("n > 1")
     leaders = staged(spark, leaders.select("bucket", F.col("m").bitwiseXOR(F.col("bucket")).alias("leader")), "leaders")
-    pairs = buckets.join(leaders, "bucket").where("doc_id <> leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-    pairs = staged(spark, pairs.distinct(), "pairs")
+    met = staged(spark, buckets.join(leaders, "bucket").where("doc_id <> leader"), "met")
+    pairs = staged(spark, met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), "pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weigh = sampler.value.weights
@@ -169,14 +240,19 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
             similar = [weighted_jaccard(np.frombuffer(p.as_buffer(), np.uint32), np.frombuffer(q.as_buffer(), np.uint32), weigh) >= threshold for p, q in zip(x, y)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["src", "dst"]).filter(pa.array(similar, pa.bool_()))
 
-    texts = hashed.select("doc_id", "hashes")
+    paired = staged(spark, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    texts = hashed.select("doc_id", "hashes").join(paired, "doc_id", "left_semi")
     full = pairs.join(texts.toDF("a", "hashes_a"), "a").join(texts.toDF("b", "hashes_b"), "b").select("a", "b", "hashes_a", "hashes_b")
-    labels = connected_components(full.mapInArrow(verify, "src bigint, dst bigint"))
+    labels = connected_components(staged(spark, full.mapInArrow(verify, "src bigint, dst bigint"), "links"))
+
+    met = met.join(labels, F.col("doc_id") == F.col("v"), "left").select("bucket", "doc_id", F.coalesce("label", "doc_id").alias("label"))
+    links = _links_between_groups(staged(spark, met, "met-groups"), hashed, sampler, threshold)
+    merged = connected_components(staged(spark, links, "late-links")).toDF("group", "merged")
 
-    grouped = copies.join(labels, F.col("first_id") == F.col("v"), "left").where("n > 1 OR label IS NOT NULL")
-    grouped = grouped.select("digest", F.coalesce("label", "first_id").alias("label"), "n")
+    grouped = copies.join(labels, F.col("first_id") == F.col("v"), "left").select("digest", "n", F.coalesce("label", "first_id").alias("group"))
+    grouped = grouped.join(merged, "group", "left").select("digest", "n", F.coalesce("merged", "group").alias("label"))
     sizes = grouped.groupBy("label").agg(F.sum("n").alias("class_size"))
-    grouped = staged(spark, grouped.drop("n").join(sizes, "label"), "classes")
+    grouped = staged(spark, grouped.join(sizes.where("class_size > 1"), "label").drop("n"), "classes")
     found = hashed.select("doc_id", "digest").join(grouped, "digest", "left")
     class_id = F.coalesce("label", "doc_id")
     return found.select("doc_id", class_id.alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"), (class_id == F.col("doc_id")).alias("kept"))

@@ -5,7 +5,7 @@ import uuid
 from rows import by_id, documents, prose
 
 from siteledger.llm.digest_index import DigestIndex
-from siteledger.llm.near_dedup import find_near_duplicates, shingles, weighted_jaccard
+from siteledger.llm.near_dedup import find_near_duplicates, shingles, similarities, weighted_jaccard
 from siteledger.session import run_folder
 
 
@@ -72,6 +72,28 @@ def test_near_copies_are_grouped_and_other_texts_left_alone(spark):
     assert got[smallest[60]].class_size == 250 and sum(r.kept for r in got.values()) <= len(groups) + 2
 
 
+def test_family_whose_members_are_partly_dissimilar(spark):
+    """Members differ from the original by up to five words, so many pairs, also with a leader, are no links."""
+    import numpy as np
+
+    rng = random.Random(8)
+    texts = []
+    for words, n in ((300, 350), (200, 40), (250, 12)):
+        original = prose(rng, words)
+        for _ in range(n):
+            texts += near_copies(rng, original, 1, rng.randint(1, words // 60))
+    hashes = [shingles(t) for t in texts]
+    frequency = np.bincount(np.concatenate([np.unique(h & 0xFFFF) for h in hashes]), minlength=1 << 16)
+    linked = similarities(hashes, hashes, np.clip(np.log10(len(texts) / np.maximum(frequency, 1)), 0.5, 1)) >= 0.8
+    parent, before = np.arange(len(texts)), None
+    while before is None or (parent != before).any():  # the smallest label among neighbours, until nothing changes
+        parent, before = np.where(linked, parent, len(texts)).min(axis=1), parent
+    assert 3 < len(set(parent)) < len(texts) / 2
+    got = by_id(find_near_duplicates(documents(spark, list(enumerate(texts)))))
+    wrong = [i for i in got if got[i].class_id != parent[i]]
+    assert len(wrong) <= 1, wrong
+
+
 def test_near_dedup_odd_rows(spark):
     short = [(1, None), (2, ""), (3, " \n"), (4, "one two"), (5, "One  two"), (6, "x " * 100_000), (7, "x " * 100_000 + "y"), (8, "same"), (8, "same")]
     got = by_id(find_near_duplicates(documents(spark, short)))
@@ -86,3 +108,13 @@ def test_weighted_jaccard_counts_repeats():
     a, b = shingles("a b c d e f"), shingles("a b c d e g")
     assert len(a) == 2 and weighted_jaccard(a, b, flat) == 1 / 3
     assert weighted_jaccard(np.array([1, 1, 2], np.uint32), np.array([1, 2, 2], np.uint32), flat) == 0.5
+
+
+def test_similarities_in_blocks_equal_single_ones():
+    import numpy as np
+
+    rng = random.Random(5)
+    weights = np.random.default_rng(1).uniform(0.5, 1, 1 << 16)
+    texts = [shingles(" ".join(rng.choices("a b c", k=rng.randint(1, 400)))) for _ in range(12)] + [shingles(prose(rng, 3000)), shingles("x " * 5000)]
+    got = similarities(texts, texts[3:], weights)
+    assert np.allclose(got, [[weighted_jaccard(a, b, weights) for b in texts[3:]] for a in texts])
