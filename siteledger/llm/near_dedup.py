@@ -186,6 +186,7 @@ def _links_between_groups(met: DataFrame, hashed: DataFrame, sampler: Broadcast,
     deal = lambda df, is_open, i, j: df.select("bucket", "doc_id", "label", F.lit(is_open).alias("open"), i.alias("i"), j.alias("j"))
     dealt = deal(rows.where("label <> main"), True, own("open_blocks"), every("blocks")).union(deal(rows, False, every("open_blocks"), own("blocks")))
     dealt = staged(spark, dealt.withColumn("i", F.explode("i")).withColumn("j", F.explode("j")), "blocks")
+    dealt_ids = staged(spark, dealt.select("doc_id").distinct(), "dealt-ids")  # so that only their texts are shuffled
 
     def compare(block: pa.Table) -> pa.Table:
         hashes = [np.frombuffer(h.as_buffer(), np.uint32) for h in block["hashes"]]
@@ -198,7 +199,8 @@ def _links_between_groups(met: DataFrame, hashed: DataFrame, sampler: Broadcast,
             found = found[found[:, 0] < found[:, 1]]
         return pa.table({"src": found[:, 0], "dst": found[:, 1]})
 
-    with_hashes = dealt.join(hashed.select("doc_id", "hashes"), "doc_id")
+    texts = hashed.select("doc_id", "hashes").join(dealt_ids, "doc_id", "left_semi")
+    with_hashes = dealt.join(texts, "doc_id")
     return with_hashes.groupBy("bucket", "i", "j").applyInArrow(compare, "src bigint, dst bigint")
 
 
