@@ -2,12 +2,13 @@
 
 1. Every text becomes the multiset of its five-word shingles, stored once as hashes.
 2. Document frequencies give the shingle weights, and improved consistent weighted sampling draws samples
-   that two texts share with a probability equal to their weighted Jaccard similarity.
+   that two texts share with a probability equal to their weighted Jaccard similarity. Texts with common
+   shingles are also sampled with all weights at 1, so that near copies meet however many they are.
 3. Samples are banded. Within a bucket of one band, every text is first compared with one leader, chosen anew
    for each bucket, so that large families of near copies come together at the cost of one comparison a text.
 4. Where a bucket still holds several groups, the texts outside its largest group are compared with all texts of
    the bucket, block by block, so no pair that shares a bucket is passed over.
-5. Pairs with a weighted Jaccard similarity from the threshold on are links; groups are their components.
+5. Pairs whose Jaccard similarity, plain or weighted, reaches the threshold are links; groups are their components.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ class WeightedSampler:
 
     def __init__(self, weights: np.ndarray, bands: int, rows: int, seed: int = 1):
         rng = np.random.default_rng(seed)
-        self.weights, self.bands, self.rows = weights, bands, rows
+        self.weightings, self.bands, self.rows = (np.ones_like(weights), weights), bands, rows
         # Gamma(2, 1) draws at 4096 evenly spread quantiles, in random order, are looked up by hash bits.
         draws = np.sort(rng.gamma(2.0, 1.0, 4096 * 64)).reshape(4096, 64).mean(axis=1)
         self.scale = rng.permutation(draws).astype(np.float32)
@@ -66,36 +67,42 @@ class WeightedSampler:
         self.seeds = rng.integers(1, 2**63, bands * rows, np.uint64)[:, None]
 
     def bands_of(self, hashes: np.ndarray) -> list[int]:
-        """One 64-bit key per band for a text's shingle hashes."""
+        """64-bit keys for a text's shingle hashes: one per band with plain counts, and one with weighted counts where it differs."""
         ids, counts = np.unique(hashes, return_counts=True)
-        log_w = np.log(counts * self.weights[ids & _FREQUENCY_MASK]).astype(np.float32)
-        lowest = np.full(len(self.seeds), np.inf, np.float32)
-        sample = np.zeros(len(self.seeds), np.uint64)
+        sizes = [counts * weights[ids & _FREQUENCY_MASK] for weights in self.weightings]
+        log_sizes = np.log(sizes[:1] if np.array_equal(*sizes) else sizes).astype(np.float32)
+        lowest = np.full((len(log_sizes), len(self.seeds)), np.inf, np.float32)
+        samples = np.zeros(lowest.shape, np.uint64)
         every = np.arange(len(self.seeds))
         for at in range(0, len(ids), 2048):
             part = ids[at : at + 2048].astype(np.uint64)
             h = _mix((part + np.uint64(1)) * self.seeds)
             r = self.scale[h & np.uint64(4095)]
             beta = ((h >> np.uint64(24)) & np.uint64(0xFFFFF)).astype(np.float32) * np.float32(2.0**-20)
-            t = np.floor(log_w[at : at + 2048] / r + beta)
-            log_a = self.log_c[(h >> np.uint64(12)) & np.uint64(4095)] - r * (t - beta + 1)
-            best = log_a.argmin(axis=1)
-            value = log_a[every, best]
-            better = value < lowest
-            lowest[better] = value[better]
-            drawn = part[best] << np.uint64(32) | t[every, best].astype(np.int64).astype(np.uint64) & np.uint64(0xFFFFFFFF)
-            sample[better] = drawn[better]
-        keys = _mix(sample ^ self.seeds[:, 0]).reshape(self.bands, self.rows).sum(axis=1, dtype=np.uint64)
-        return _mix(keys).view(np.int64).tolist()
-
-
-def weighted_jaccard(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two non-empty shingle multisets."""
+            log_c = self.log_c[(h >> np.uint64(12)) & np.uint64(4095)]
+            for log_w, low, sample in zip(log_sizes, lowest, samples):
+                t = np.floor(log_w[at : at + 2048] / r + beta)
+                log_a = log_c - r * (t - beta + 1)
+                best = log_a.argmin(axis=1)
+                value = log_a[every, best]
+                better = value < low
+                low[better] = value[better]
+                drawn = part[best] << np.uint64(32) | t[every, best].astype(np.int64).astype(np.uint64) & np.uint64(0xFFFFFFFF)
+                sample[better] = drawn[better]
+        keys = _mix(samples ^ self.seeds[:, 0]).reshape(-1, self.bands, self.rows).sum(axis=2, dtype=np.uint64)
+        return np.unique(_mix(keys)).view(np.int64).tolist()
+
+
+def weighted_jaccard(a: np.ndarray, b: np.ndarray, *weightings: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two non-empty shingle multisets; the largest one if there are several weightings."""
     (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
     both, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    weigh = lambda ids, counts: float((weights[ids & _FREQUENCY_MASK] * counts).sum())
-    shared = weigh(both, np.minimum(n[i], m[j]))
-    return shared / (weigh(x, n) + weigh(y, m) - shared)
+    found = []
+    for weights in weightings:
+        weigh = lambda ids, counts: float((weights[ids & _FREQUENCY_MASK] * counts).sum())
+        shared = weigh(both, np.minimum(n[i], m[j]))
+        found.append(shared / (weigh(x, n) + weigh(y, m) - shared))
+    return max(found)
 
 
 def _elements(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +116,11 @@ def _elements(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return element[order], text[order]
 
 
-def similarities(a: list[np.ndarray], b: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Weighted Jaccard similarities of all texts in ``a`` with all in ``b``, by matrix products over shared shingles."""
-    weigh = lambda element: weights[(element >> np.uint64(32)).astype(np.int64) & _FREQUENCY_MASK]
+def similarities(a: list[np.ndarray], b: list[np.ndarray], *weightings: np.ndarray) -> np.ndarray:
+    """:func:`weighted_jaccard` of all texts in ``a`` with all in ``b``, by matrix products over shared shingles."""
+    weigh = lambda element, weights: weights[(element >> np.uint64(32)).astype(np.int64) & _FREQUENCY_MASK]
     (x, text_a), (y, text_b) = _elements(a), _elements(b)
-    total = np.bincount(text_a, weigh(x), len(a))[:, None] + np.bincount(text_b, weigh(y), len(b))
+    total = np.stack([np.bincount(text_a, weigh(x, w), len(a))[:, None] + np.bincount(text_b, weigh(y, w), len(b)) for w in weightings])
     common = np.intersect1d(x, y)
     shared = np.zeros(total.shape)
     for at in range(0, len(common), 4096):
@@ -126,8 +133,9 @@ def similarities(a: list[np.ndarray], b: list[np.ndarray], weights: np.ndarray)
             side = np.zeros((size, len(part)))
             side[text[within][real], column[real]] = 1
             sides.append(side)
-        shared += (sides[0] * weigh(part)) @ sides[1].T
-    return shared / (total - shared)
+        for k, weights in enumerate(weightings):
+            shared[k] += (sides[0] * weigh(part, weights)) @ sides[1].T
+    return (shared / (total - shared)).max(axis=0)
 
 
 def _hash_texts(docs: DataFrame) -> DataFrame:
@@ -146,9 +154,8 @@ def shingle_weights(hashed: DataFrame) -> np.ndarray:
     """Inverse document frequency by the low bits of a shingle's hash, over all documents.
 
     It is 1 for shingles in up to a tenth of the documents and falls with the logarithm to one half for the
-    most common ones. Common passages so count less, while a very large family of near copies, whose
-    shingles are common because of the family itself, still holds together. Every task returns one count
-    for each value of the low bits, whatever its number of rows.
+    most common ones. Common passages so count less. Every task returns one count for each value of the low
+    bits, whatever its number of rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +201,7 @@ def _links_between_groups(met: DataFrame, hashed: DataFrame, sampler: Broadcast,
         a, b = np.flatnonzero(is_open), np.flatnonzero(~is_open)
         found = np.zeros((0, 2), np.int64)
         if len(a) and len(b):
-            x, y = np.nonzero(similarities([hashes[i] for i in a], [hashes[i] for i in b], sampler.value.weights) >= threshold)
+            x, y = np.nonzero(similarities([hashes[i] for i in a], [hashes[i] for i in b], *sampler.value.weightings) >= threshold)
             found = np.unique(np.sort(np.stack([label[a[x]], label[b[y]]], axis=1), axis=1), axis=0)
             found = found[found[:, 0] < found[:, 1]]
         return pa.table({"src": found[:, 0], "dst": found[:, 1]})
@@ -208,8 +215,9 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
     """Groups near-duplicates: ``doc_id``, ``class_id``, ``class_size``, ``kept`` for every document.
 
     ``class_id`` is the smallest ``doc_id`` (a whole number, unique) of the group, and that document is kept.
-    With the default bands, a pair at the threshold shares a bucket with probability 0.998, one at 0.9 with
-    0.99999. Texts with equal words, apart from upper case and spacing, are always grouped. Texts without a
+    Two texts are near-duplicates if their Jaccard similarity reaches ``threshold``, with common shingles
+    counted in full or less. With the default bands, a pair at the threshold shares a bucket with
+    probability 0.998, one at 0.9 with 0.99999. Texts with equal words, apart from upper case and spacing, are always grouped. Texts without a
     word (NULL, empty, blank) stay alone. An empty table gives an empty result; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -236,10 +244,10 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
     pairs = staged(spark, met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), "pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weigh = sampler.value.weights
+        weightings = sampler.value.weightings
         for batch in batches:
             x, y = batch.column(2), batch.column(3)
-            similar = [weighted_jaccard(np.frombuffer(p.as_buffer(), np.uint32), np.frombuffer(q.as_buffer(), np.uint32), weigh) >= threshold for p, q in zip(x, y)]
+            similar = [weighted_jaccard(np.frombuffer(p.as_buffer(), np.uint32), np.frombuffer(q.as_buffer(), np.uint32), *weightings) >= threshold for p, q in zip(x, y)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["src", "dst"]).filter(pa.array(similar, pa.bool_()))
 
     paired = staged(spark, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")

@@ -73,7 +73,7 @@ def test_near_copies_are_grouped_and_other_texts_left_alone(spark):
 
 
 def test_family_whose_members_are_partly_dissimilar(spark):
-    """Members differ from the original by up to five words, so many pairs, also with a leader, are no links."""
+    """Members differ from the original by up to ten words, so many pairs, also with a leader, are no links."""
     import numpy as np
 
     rng = random.Random(8)
@@ -81,10 +81,11 @@ def test_family_whose_members_are_partly_dissimilar(spark):
     for words, n in ((300, 350), (200, 40), (250, 12)):
         original = prose(rng, words)
         for _ in range(n):
-            texts += near_copies(rng, original, 1, rng.randint(1, words // 60))
+            texts += near_copies(rng, original, 1, rng.randint(1, words // 30))
     hashes = [shingles(t) for t in texts]
     frequency = np.bincount(np.concatenate([np.unique(h & 0xFFFF) for h in hashes]), minlength=1 << 16)
-    linked = similarities(hashes, hashes, np.clip(np.log10(len(texts) / np.maximum(frequency, 1)), 0.5, 1)) >= 0.8
+    weights = np.clip(np.log10(len(texts) / np.maximum(frequency, 1)), 0.5, 1)
+    linked = (similarities(hashes, hashes, weights) >= 0.8) | (similarities(hashes, hashes, np.ones(1 << 16)) >= 0.8)
     parent, before = np.arange(len(texts)), None
     while before is None or (parent != before).any():  # the smallest label among neighbours, until nothing changes
         parent, before = np.where(linked, parent, len(texts)).min(axis=1), parent
@@ -94,6 +95,26 @@ def test_family_whose_members_are_partly_dissimilar(spark):
     assert len(wrong) <= 1, wrong
 
 
+def test_members_of_a_very_large_family_are_linked_by_plain_similarity(spark):
+    """A third of all rows are alike at little over 0.8, a similarity that must count whatever the family's share."""
+    rng = random.Random(12)
+    texts = [prose(rng, 300) for _ in range(200)]
+    original = prose(rng, 300)
+    for _ in range(100):
+        texts += near_copies(rng, original, 1, 3)
+    words = [t.lower().split() for t in texts]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in words]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if k == high else k for k in label]
+    assert label.count(200) == 100
+    got = by_id(find_near_duplicates(documents(spark, list(enumerate(texts)))))
+    assert [got[i].class_id for i in range(len(texts))] == label
+
+
 def test_near_dedup_odd_rows(spark):
     short = [(1, None), (2, ""), (3, " \n"), (4, "one two"), (5, "One  two"), (6, "x " * 100_000), (7, "x " * 100_000 + "y"), (8, "same"), (8, "same")]
     got = by_id(find_near_duplicates(documents(spark, short)))
