@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents left by the stage before it and the folder of input tables. A
 stage that was written is not repeated when a later one fails.
+
+``doc_id`` may repeat or be NULL. The first stage gives each row a key of its own, written with its result, by
+which the later stages tell rows apart; the mix, which repeats rows, ends it.
 """
 
 from __future__ import annotations
@@ -20,34 +23,52 @@ from siteledger.llm.quality_neighbours import quality_score, train_quality
 from siteledger.session import run_folder
 
 MIN_QUALITY = 0.7
+ROW_KEY = "_row_key"
+
+
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    return docs if ROW_KEY in docs.columns else docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with their row keys; where these are missing, they are written first, so that they stay the same."""
+    return docs if ROW_KEY in docs.columns else staged(docs.sparkSession, _with_row_key(docs), "keyed-documents")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts, with the row key in place of ``doc_id``."""
+    return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
 
 
 def _without(docs: DataFrame, judged: DataFrame, name: str) -> DataFrame:
-    """The documents that ``judged`` does not mark as dropped. Texts move only where the dropped ids are many."""
-    return docs.join(staged(docs.sparkSession, judged.where("NOT kept").select("doc_id"), name), "doc_id", "left_anti").select(docs.columns)
+    """The documents that ``judged``, by row key, does not mark as dropped. Texts move only where the dropped rows are many."""
+    dropped = staged(docs.sparkSession, judged.where("NOT kept").select(F.col("doc_id").alias(ROW_KEY)), name)
+    return docs.join(dropped, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose nearest labelled neighbours are mostly poor."""
     model = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(quality_score(model)(F.col("text")) >= MIN_QUALITY)
+    return _with_row_key(docs.where(quality_score(model)(F.col("text")) >= MIN_QUALITY))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of every group of equal texts, by way of a new digest index."""
     folder = run_folder(spark, "digest-index")
     index = DigestIndex(spark, "digests_" + folder[-32:], folder, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return _without(docs, index.add(docs), "exact-copies")
+    docs = _keyed(docs)
+    return _without(docs, index.add(_by_key(docs)), "exact-copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of every group of near-duplicates."""
-    return _without(docs, find_near_duplicates(docs), "near-copies")
+    docs = _keyed(docs)
+    return _without(docs, find_near_duplicates(_by_key(docs)), "near-copies")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources meet their targets, in training order."""
-    return mixed_documents(docs).select(docs.columns)
+    return mixed_documents(_keyed(docs), key=ROW_KEY).drop(ROW_KEY)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

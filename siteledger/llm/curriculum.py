@@ -95,10 +95,10 @@ def plan_mix(docs: DataFrame, max_repeats: int = MAX_REPEATS, curriculum=CURRICU
     )
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The training stream: every taken copy of every document, with its own columns, sorted by position.
 
-    ``options`` go to :func:`plan_mix`. ``doc_id`` must be unique here.
+    ``key`` names a column of whole numbers that is unique and never NULL. ``options`` go to :func:`plan_mix`.
     """
-    plan = plan_mix(docs, **options).where("copies > 0").select(F.col("doc_id").alias("_mix_id"), F.explode("positions").alias("_mix_at"))
-    return docs.join(plan, F.col("doc_id") == F.col("_mix_id")).orderBy("_mix_at", "doc_id").drop("_mix_id", "_mix_at")
+    plan = plan_mix(docs.select(F.col(key).alias("doc_id"), "source", "text"), **options).where("copies > 0").select(F.col("doc_id").alias("_mix_id"), F.explode("positions").alias("_mix_at"))
+    return docs.join(plan, F.col(key) == F.col("_mix_id")).orderBy("_mix_at", key).drop("_mix_id", "_mix_at")

@@ -107,3 +107,15 @@ def test_pipeline_keeps_clean_documents(spark):
     if os.environ.get("TOKENIZER_DIR"):
         result = corpus_pipeline.run(spark, folder)
         assert {"doc_id", "ids"} <= set(result.columns) and set(range(3, 120)) <= {r.doc_id for r in result.collect()}
+
+
+def test_stages_take_repeated_rows_and_null_ids(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 80) for _ in range(4)]
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 2 + [(None, texts[2]), (2, texts[3])]
+    docs = documents(spark, [(i, t, "en", "web") for i, t in rows])
+    found = lambda df: sorted(r.text for r in df.collect())
+    assert found(corpus_pipeline.drop_exact_copies(spark, docs, "")) == sorted(texts)
+    assert found(corpus_pipeline.drop_near_copies(spark, docs, "")) == sorted(texts)
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, "")  # a single source is taken once as a whole
+    assert mixed.columns == docs.columns and found(mixed) == sorted(t for _, t in rows)
