@@ -29,18 +29,20 @@ def rank_rows(
     rank_col: str = "rank",
     running_sum: str | None = None,
     running_col: str = "running",
+    rank_type: str = "int",
     settings: Settings = DEFAULT,
 ) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... in ``order`` within each ``partition_by`` group.
 
     ``order`` must break every tie (end it with a unique column) and its columns, like the group
     columns, must not be NULL. With ``running_sum`` also add ``running_col``, the sum of that column
-    over the rows ranked at or before the row within its group.
+    over the rows ranked at or before the row within its group. ``rank_type`` is ``bigint`` for groups
+    of more than two billion rows.
     """
     keys = [(g, False) for g in partition_by] + list(order)
     n = df.count()
     if n == 0:
-        out = df.withColumn(rank_col, F.lit(None).cast("int"))
+        out = df.withColumn(rank_col, F.lit(None).cast(rank_type))
         if running_sum:
             out = out.withColumn(running_col, F.lit(None).cast("double"))
         return out
@@ -63,7 +65,7 @@ def rank_rows(
     )
     joined = b.join(offsets, [*group, "_bucket"], "inner")
     w = Window.partitionBy(*group, "_bucket").orderBy(*_ordering(order))
-    out = joined.withColumn(rank_col, (F.col("_n_before") + F.row_number().over(w)).cast("int"))
+    out = joined.withColumn(rank_col, (F.col("_n_before") + F.row_number().over(w)).cast(rank_type))
     if running_sum:
         running = F.sum(F.col(running_sum).cast("double")).over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
