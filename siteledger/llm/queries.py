@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.llm import curriculum, digest_index, language_id, line_labels, near_dedup, piece_codec, quality_neighbours, token_counts, url_filter
+from siteledger.llm import curriculum, digest_index, language_id, line_labels, near_dedup, piece_codec, quality_neighbours, token_alignment, token_counts, url_filter, vector_search
 from siteledger.llm.common import is_held_out
 from siteledger.session import run_folder
 
@@ -77,3 +77,16 @@ def count_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts the tokens of every document."""
     docs, path = _table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json")
     return token_counts.count_tokens(docs, path, token_counts.frequent_lengths(docs, path))
+
+
+def align_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Aligns the byte-level and the piece tokens of every document and rates their links by corpus-wide counts."""
+    aligned = token_alignment.align_tokens(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def search_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Finds the ten vectors closest to every hundredth one, by exact search."""
+    vectors = vector_search.scaled_vectors(_table(spark, sf_dir, "embeddings"))
+    return vector_search.search(vectors, vectors.where(F.col("vec_id") % 100 == 0))
