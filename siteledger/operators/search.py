@@ -1,19 +1,21 @@
 """Search-box matching of terms against countries, regions, operators and plants.
 
 A term matches an entity when the trimmed, lower-cased term is a substring of the entity's
-lower-cased label or key. Substring search cannot be an equi-join as it stands, so each entity text is
-indexed by its distinct substrings of length 1 to 3, and each term joins on its first (up to 3
-character) gram; the candidates are then verified with ``contains``. Every occurrence of a term
-contains its first gram, so no match is lost, and no term is ever paired with every entity.
+lower-cased label or key. Substring search cannot be an equi-join as it stands, so entity texts are
+indexed by their substrings of three characters (or as many as a shorter term has), and each term joins on
+the one of its own that the fewest entities have; the candidates are then verified with ``contains``. Every
+match contains all of the term's substrings, so none is lost, and a term that begins like many names meets
+only the few that share its rarest part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.config import DEFAULT, Settings
 from siteledger.functions.columns import to_mt
+from siteledger.session import ensure_checkpoint_dir
 
 GRAM = 3
 
@@ -56,38 +58,40 @@ def entities(sites: DataFrame, assignment: DataFrame, regions: DataFrame) -> Dat
     )
 
 
-def _grams(text: F.Column, lengths: tuple[int, ...] = tuple(range(1, GRAM + 1))) -> F.Column:
-    """Distinct substrings of the given lengths of a text (empty for NULL)."""
-    def take(n: int):
-        return lambda i: F.substring(text, i, F.lit(n))
+def _grams(text: Column, length: Column) -> Column:
+    """Distinct substrings of the given length of a text; none of a shorter or missing one."""
+    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
+    return F.when(F.length(text) >= length, F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, length)))).otherwise(F.array().cast("array<string>"))
 
-    parts = []
-    for n in lengths:
-        seq = F.sequence(F.lit(1), F.length(text) - n + 1)
-        grams = F.transform(seq, take(n))
-        parts.append(F.when(F.length(text) >= n, grams).otherwise(F.array().cast("array<string>")))
-    return F.array_distinct(F.concat(*parts))
+
+def _indexed(entity_rows: DataFrame, grams: DataFrame) -> DataFrame:
+    """Entities once for each of the wanted substrings (``gram``, ``size``) that their label or key has."""
+    own = F.array_union(_grams(F.lower("label"), F.col("size")), _grams(F.lower("key"), F.col("size")))
+    sizes = F.explode(F.sequence(F.lit(1), F.lit(GRAM)))
+    rows = entity_rows.withColumn("size", sizes).join(grams.select("size").distinct(), "size", "left_semi").withColumn("gram", F.explode(own))
+    return rows.join(grams.select("gram").distinct(), "gram", "left_semi").drop("size")
+
+
+def rarest_grams(entity_rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(term, gram, entities)``: of each term's substrings, the one that the fewest entities have, and how many do.
+
+    Terms with a substring that no entity has are left out: they match nothing.
+    """
+    size = F.least(F.length("term"), F.lit(GRAM))
+    grams = terms.select("term", size.alias("size"), F.explode(_grams(F.col("term"), size)).alias("gram"))
+    found = _indexed(entity_rows, grams).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    rated = grams.join(found, "gram", "left").select("term", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram").alias("g"))
+    return rated.groupBy("term").agg(F.min("g").alias("g")).where("g.n > 0").select("term", "g.gram", F.col("g.n").alias("entities"))
 
 
 def search_entities(entity_rows: DataFrame, terms: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """``(term, kind, key, label, sites, mt_2025)`` for each distinct normalised term and matched entity."""
-    lab, key = F.lower(F.col("label")), F.lower(F.col("key"))
-    t = normalise_terms(terms).select("term", F.substring("term", 1, GRAM).alias("gram"))
-    # Only the gram lengths that some term joins on are indexed (at most GRAM values).
-    lengths = tuple(sorted(r[0] for r in t.select(F.length("gram")).distinct().collect()))
-    if not lengths:
-        return entity_rows.select(F.lit(None).cast("string").alias("term"), "kind", "key", "label", "sites", "mt_2025").where(F.lit(False))
-    indexed = entity_rows.select(
-        "*",
-        F.explode(
-            F.array_distinct(
-                F.concat(_grams(F.coalesce(lab, F.lit("")), lengths), _grams(F.coalesce(key, F.lit("")), lengths))
-            )
-        ).alias("gram"),
-    )
-    j = indexed.join(t, "gram", "inner")
-    hit = F.coalesce(F.contains(lab, F.col("term")), F.lit(False)) | F.coalesce(F.contains(key, F.col("term")), F.lit(False))
-    return j.where(hit).select("term", "kind", "key", "label", "sites", "mt_2025")
+    ensure_checkpoint_dir(entity_rows.sparkSession)
+    entity_rows = entity_rows.checkpoint()  # counted first, then searched
+    chosen = rarest_grams(entity_rows, normalise_terms(terms)).checkpoint()
+    met = _indexed(entity_rows, chosen.withColumn("size", F.length("gram"))).join(chosen, "gram")
+    hit = [F.coalesce(F.contains(F.lower(c), F.col("term")), F.lit(False)) for c in ("label", "key")]
+    return met.where(hit[0] | hit[1]).select("term", "kind", "key", "label", "sites", "mt_2025")
 
 
 # DuckDB cross-check SQL: every normalised term against every entity, with plain ``contains``.

@@ -2,16 +2,14 @@
 
 Spark has no spatial predicates, so the joins are composed from built-ins:
 
-1. Each geometry is parsed into parts (outer ring plus holes), each with a bounding box and one array
-   of edges from all its rings. Per-part boxes keep an island from inflating its mainland's box.
-2. Each part's box, padded by the nearest-region limit, is exploded into grid cells; each point falls in
-   exactly one cell (``floor`` keeps negative coordinates right). Points meet candidate parts through an
-   equi-join on the cell, never a cartesian product.
+1. Each geometry is parsed into parts (outer ring plus holes), each with one array of edges from all its rings.
+2. Each part is covered by cells of several sizes (``cover.py``), and points meet the cells that hold them
+   through an equi-join, never a cartesian product. A cell carries the edges that matter to its points.
 3. A point is inside a part when a ray crosses an odd number of its edges (which handles holes) and the
    point lies on none of them: points on a boundary are not inside.
 4. Distance to a part is the least planar distance to any of its edges, so 0 on a boundary.
 
-The region side is small and bounded by the region table; it is broadcast after a size check.
+Spark sends the cells to every task where their size on disk allows it; the points are then not shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.config import ASSIGNED_INSIDE, ASSIGNED_NEAREST, DEFAULT, Settings
+from siteledger.operators.cover import LEVELS, cover_parts
 
 _MULTIPOLYGON = "array<array<array<array<double>>>>"
 
@@ -28,19 +27,19 @@ _EDGES = """flatten(transform(filter(rings, r -> size(r) >= 2), r -> transform(s
                  'x2', r[(i + 1) % size(r)][0], 'y2', r[(i + 1) % size(r)][1]))))"""
 
 # Crossings of the ray from (px, py) towards +x, division-free.
-_CROSSINGS = """aggregate(edges, 0, (acc, e) -> acc + IF(
+_CROSSINGS = """aggregate(concat(near, beside), settled, (acc, e) -> acc + IF(
     ((e.y1 > py) <> (e.y2 > py)) AND (
       (e.y2 > e.y1 AND (px - e.x1) * (e.y2 - e.y1) < (e.x2 - e.x1) * (py - e.y1)) OR
       (e.y2 < e.y1 AND (px - e.x1) * (e.y2 - e.y1) > (e.x2 - e.x1) * (py - e.y1))), 1, 0))"""
 
 # Whether (px, py) lies exactly on some edge.
-_ON_EDGE = """exists(edges, e ->
+_ON_EDGE = """exists(near, e ->
     (e.x2 - e.x1) * (py - e.y1) = (e.y2 - e.y1) * (px - e.x1)
     AND px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
     AND py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))"""
 
-# Least distance from (px, py) to the edges, each edge clamped; zero-length edges are guarded.
-_DISTANCE = """array_min(transform(edges, e -> sqrt(
+# Least distance from (px, py) to the near edges, each edge clamped; zero-length edges are guarded.
+_DISTANCE = """array_min(transform(near, e -> sqrt(
     pow(px - (e.x1 + coalesce(greatest(0D, least(1D, try_divide((px - e.x1) * (e.x2 - e.x1) + (py - e.y1) * (e.y2 - e.y1),
         (e.x2 - e.x1) * (e.x2 - e.x1) + (e.y2 - e.y1) * (e.y2 - e.y1)))), 0D) * (e.x2 - e.x1)), 2) +
     pow(py - (e.y1 + coalesce(greatest(0D, least(1D, try_divide((px - e.x1) * (e.x2 - e.x1) + (py - e.y1) * (e.y2 - e.y1),
@@ -48,37 +47,15 @@ _DISTANCE = """array_min(transform(edges, e -> sqrt(
 
 
 def polygon_parts(shapes: DataFrame, key: str, geometry: str = "geometry") -> DataFrame:
-    """``(key, part, xmin, ymin, xmax, ymax, edges)`` from GeoJSON Polygon or MultiPolygon text.
+    """``(key, edges)`` for each part of GeoJSON Polygon or MultiPolygon text.
 
     A Polygon is wrapped in one more bracket level so both types parse with one schema.
     """
     t = F.col(f"{geometry}.type")
     c = F.col(f"{geometry}.coordinates")
     text = F.when(t == "Polygon", F.concat(F.lit("["), c, F.lit("]"))).when(t == "MultiPolygon", c)
-    parts = shapes.select(F.col(key).alias("key"), F.posexplode(F.from_json(text, _MULTIPOLYGON)).alias("part", "rings"))
-    verts = "flatten(rings)"
-    return parts.select(
-        "key",
-        "part",
-        F.expr(f"array_min(transform({verts}, v -> v[0]))").alias("xmin"),
-        F.expr(f"array_min(transform({verts}, v -> v[1]))").alias("ymin"),
-        F.expr(f"array_max(transform({verts}, v -> v[0]))").alias("xmax"),
-        F.expr(f"array_max(transform({verts}, v -> v[1]))").alias("ymax"),
-        F.expr(_EDGES).alias("edges"),
-    ).where(F.size("edges") > 0)
-
-
-def part_cells(parts: DataFrame, cell_deg: float, pad: float) -> DataFrame:
-    """``(cx, cy, key, part)``: every grid cell touched by a part's box padded by ``pad``."""
-    cs = F.lit(cell_deg)
-    x0 = F.floor((F.col("xmin") - pad) / cs)
-    x1 = F.floor((F.col("xmax") + pad) / cs)
-    y0 = F.floor((F.col("ymin") - pad) / cs)
-    y1 = F.floor((F.col("ymax") + pad) / cs)
-    return (
-        parts.select("key", "part", F.explode(F.sequence(x0, x1)).alias("cx"), y0.alias("_y0"), y1.alias("_y1"))
-        .select("cx", F.explode(F.sequence("_y0", "_y1")).alias("cy"), "key", "part")
-    )
+    parts = shapes.select(F.col(key).alias("key"), F.explode(F.from_json(text, _MULTIPOLYGON)).alias("rings"))
+    return parts.select("key", F.expr(_EDGES).alias("edges")).where(F.size("edges") > 0)
 
 
 def point_part_matches(
@@ -91,47 +68,19 @@ def point_part_matches(
 ) -> DataFrame:
     """Per point and candidate part: ``(id, key, inside, dist)``.
 
-    ``points`` has ``id``, ``px`` (longitude) and ``py`` (latitude). Spark broadcasts
-    the cell and part tables where their bytes allow it, and the points are then not shuffled. With ``keep_all``
-    the joins are left outer joins and a point without candidates keeps one row with NULL ``key``.
-    The geometry is evaluated only inside the padded box; ``dist`` only for points not inside.
+    ``points`` has ``id``, ``px`` (longitude) and ``py`` (latitude). Candidates are the parts that hold the
+    point or may lie within ``pad`` of it. With ``keep_all`` a point without candidates keeps rows with NULL
+    ``key``. ``dist`` is there only for points not inside, and exact where it is below ``pad``.
     """
-    cs = settings.grid_cell_deg
-    how = "left" if keep_all else "inner"
-    cells = part_cells(parts, cs, pad)
-    p = points.select(
-        "id", "px", "py", F.floor(F.col("px") / cs).alias("cx"), F.floor(F.col("py") / cs).alias("cy")
-    )
-    cand = p.join(cells, ["cx", "cy"], how).join(parts, ["key", "part"], how)
-    in_pad = (
-        F.col("px").between(F.col("xmin") - pad, F.col("xmax") + pad)
-        & F.col("py").between(F.col("ymin") - pad, F.col("ymax") + pad)
-    )
-    in_box = F.col("px").between(F.col("xmin"), F.col("xmax")) & F.col("py").between(F.col("ymin"), F.col("ymax"))
-    inside = F.coalesce(in_box & (F.expr(_CROSSINGS) % 2 == 1) & ~F.expr(_ON_EDGE), F.lit(False))
-    out = cand.select(
-        "id",
-        F.when(in_pad, F.col("key")).alias("key"),
-        "px",
-        "py",
-        "edges",
-        F.coalesce(in_pad, F.lit(False)).alias("in_pad"),
-        inside.alias("inside"),
-    )
-    if not keep_all:
-        out = out.where("in_pad")
-    dist = F.when(F.col("in_pad") & ~F.col("inside"), F.expr(_DISTANCE)) if with_distance else F.lit(None).cast("double")
-    return out.select("id", "key", "inside", dist.alias("dist"))
-
-
-def point_region_matches(
-    points: DataFrame, regions: DataFrame, key: str, settings: Settings = DEFAULT, pad: float | None = None
-) -> DataFrame:
-    """Per point and candidate region: ``(id, key, inside, dist)``; a region is the union of its parts."""
-    pad = settings.nearest_max_deg if pad is None else pad
-    parts = polygon_parts(regions, key)
-    m = point_part_matches(points, parts, pad, settings, with_distance=pad > 0)
-    return m.groupBy("id", "key").agg(F.max("inside").alias("inside"), F.min("dist").alias("dist"))
+    cells = cover_parts(parts, settings.grid_cell_deg, pad)
+    size = F.lit(settings.grid_cell_deg) * F.pow(F.lit(4.0), F.col("level"))
+    p = points.select("id", "px", "py", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level"))
+    p = p.withColumns({"cx": F.floor(F.col("px") / size).cast("int"), "cy": F.floor(F.col("py") / size).cast("int")})
+    met = p.join(cells, ["level", "cx", "cy"], "left" if keep_all else "inner")
+    inside = F.coalesce((F.expr(_CROSSINGS) % 2 == 1) & ~F.expr(_ON_EDGE), F.lit(False))
+    met = met.select("id", "key", "px", "py", "near", inside.alias("inside"))
+    dist = F.when(~F.col("inside"), F.expr(_DISTANCE)) if with_distance else F.lit(None).cast("double")
+    return met.select("id", "key", "inside", dist.alias("dist"))
 
 
 def _per_point(matches: DataFrame, max_deg: float) -> DataFrame:
