@@ -84,8 +84,8 @@ def map_layer(ranked_sites: DataFrame) -> DataFrame:
     )
 
 
-# Check SQL takes the classes of a site from the view ``site_classes``: installation_id, sector, status,
-# revoked_year, rank_2025 and rank_tier. The rules behind them are checked on cases worked out by hand.
+# Check SQL starts from finished views: ``extract`` (with the panel key as ``rc`` and ``iid``), ``panel`` (cleaned)
+# and ``site_classes`` (sector, status, revoked_year, rank_2025, rank_tier), each checked on cases of its own.
 SITES_CTES = """
 sites AS (SELECT e.*, c.* EXCLUDE (installation_id) FROM extract e JOIN site_classes c USING (installation_id)),
 ranked AS (SELECT * FROM sites)
@@ -93,6 +93,4 @@ ranked AS (SELECT * FROM sites)
 
 
 def _with_sites(body: str) -> str:
-    from siteledger.operators.extract import SITE_EXTRACT_CTES
-
-    return "WITH " + SITE_EXTRACT_CTES.strip() + ",\n" + SITES_CTES.strip() + "\n" + body
+    return "WITH " + SITES_CTES.strip() + "\n" + body

@@ -168,7 +168,6 @@ FROM pos WHERE map_contains(vals, CAST(e.value AS VARCHAR))"""
 def _crosscheck_sql() -> dict[str, str]:
     from siteledger.functions.sqltext import pct, ratio
     from siteledger.operators.classify import SITES_CTES
-    from siteledger.operators.extract import SITE_EXTRACT_CTES
     from siteledger.operators.spatial import assignment_ctes_sql
 
     flat = "flat AS (" + FLATTEN_STAT_CUBES_SQL.strip() + ")"
@@ -203,7 +202,7 @@ def _crosscheck_sql() -> dict[str, str]:
 FROM {source} GROUP BY {group}"""
 
     def q(*ctes: str, body: str) -> str:
-        return "WITH " + SITE_EXTRACT_CTES.strip() + ",\n" + SITES_CTES.strip() + ",\n" + ",\n".join(ctes) + "\n" + body
+        return "WITH " + SITES_CTES.strip() + ",\n" + ",\n".join(ctes) + "\n" + body
 
     spatial_ctes = assignment_ctes_sql()
     return {

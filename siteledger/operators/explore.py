@@ -410,7 +410,6 @@ def ranked_in_country(sites: DataFrame, settings: Settings = DEFAULT) -> DataFra
 def _crosscheck_sql() -> dict[str, str]:
     from siteledger.functions.sqltext import pct
     from siteledger.operators.classify import SITES_CTES
-    from siteledger.operators.extract import SITE_EXTRACT_CTES
     from siteledger.operators.spatial import assignment_ctes_sql
 
     cat = ", ".join(f"'{n}'" for n, _ in CHIP_FIELDS)
@@ -418,8 +417,6 @@ def _crosscheck_sql() -> dict[str, str]:
     attr = "CASE f.field " + " ".join(f"WHEN '{n}' THEN CAST(a.{c} AS VARCHAR)" for n, c in CHIP_FIELDS) + " END"
     base = (
         "WITH "
-        + SITE_EXTRACT_CTES.strip()
-        + ",\n"
         + SITES_CTES.strip()
         + ",\n"
         + assignment_ctes_sql()

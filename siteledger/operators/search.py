@@ -96,13 +96,10 @@ def search_entities(entity_rows: DataFrame, terms: DataFrame, settings: Settings
 
 # DuckDB cross-check SQL: every normalised term against every entity, with plain ``contains``.
 def _crosscheck_sql() -> str:
-    from siteledger.operators.extract import SITE_EXTRACT_CTES
     from siteledger.operators.spatial import assignment_ctes_sql
 
     return (
         "WITH "
-        + SITE_EXTRACT_CTES.strip()
-        + ",\n"
         + "sites AS (SELECT * FROM extract)"
         + ",\n"
         + assignment_ctes_sql()

@@ -197,10 +197,8 @@ pp AS (
 
 
 def _crosscheck_sql() -> dict[str, str]:
-    from siteledger.operators.extract import SITE_EXTRACT_CTES
-
     def q(table: str, key: str, body: str) -> str:
-        return "WITH " + SITE_EXTRACT_CTES.strip() + ",\n" + _shape_edges_sql(table, key) + "\n" + body
+        return "WITH " + _shape_edges_sql(table, key) + "\n" + body
 
     return {
         "assign_site_regions": q(

@@ -470,7 +470,9 @@ def concentration_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_site_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 45-column per-site table at tonne precision, published as ordered CSV and read back."""
-    return _run(spark, base_dir, "site-table").publish_site_table(_model(spark, base_dir))
+    run, sites = _run(spark, base_dir, "site-table"), _model(spark, base_dir).extract
+    run.publish_assignment(sites)
+    return run.publish_site_table(run.model(sites))
 
 
 def marker_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

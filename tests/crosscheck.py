@@ -7,13 +7,17 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Callable
+from functools import lru_cache
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siteledger.functions.columns import rank_tier_of
+from siteledger.operators.extract import EXTRACT_COLUMNS, SITE_KEY
 from siteledger.plans.model import SiteModel
 
 TABLES = (
@@ -29,16 +33,21 @@ TABLES = (
 )
 
 
-def site_classes(spark: SparkSession, base_dir: str):
-    """The classes and ranks of all sites, for check SQL that starts from them."""
-    ranked = SiteModel.from_dir(spark, base_dir, materialize=True).ranked
-    return ranked.select("installation_id", "sector", "status", "revoked_year", "rank_2025", rank_tier_of("rank_2025").alias("rank_tier")).toArrow()
+@lru_cache
+def finished_views(spark: SparkSession, base_dir: str) -> dict:
+    """The extract, the cleaned panel, and the classes and ranks of all sites, from which check SQL starts."""
+    m = SiteModel.from_dir(spark, base_dir, materialize=True)
+    key = [F.col(k).alias(short) for k, short in zip(SITE_KEY, ("rc", "iid"))]
+    classes = m.ranked.select("installation_id", "sector", "status", "revoked_year", "rank_2025", rank_tier_of("rank_2025").alias("rank_tier"))
+    views = {"extract": m.extract.select(*EXTRACT_COLUMNS, *key), "panel": m.clean.select(*key, *[c for c in m.clean.columns if c not in SITE_KEY]), "site_classes": classes}
+    return {name: df.toArrow() for name, df in views.items()}
 
 
 def duckdb_rows(sql: str, base_dir: str, spark: SparkSession | None = None) -> pd.DataFrame:
     con = duckdb.connect()
-    if "site_classes" in sql:
-        con.register("site_classes", site_classes(spark, base_dir))
+    if re.search(r"\b(extract|panel|site_classes)\b", sql):
+        for name, rows in finished_views(spark, base_dir).items():
+            con.register(name, rows)
     for t in TABLES:
         p = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(p):

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from siteledger.config import Settings
-from siteledger.operators.extract import clean_panel, history_profile
+from siteledger.operators.extract import clean_panel, history_state, profile_of
 from siteledger.operators.ranking import exact_median, rank_rows
 from siteledger.plans.pipeline import FullRefresh, STAGES
 from crosscheck import compare
@@ -43,7 +43,7 @@ def panel_parts(root, tmp_path):
 
 def _batch_profiles(spark, root):
     panel = spark.read.parquet(os.path.join(root, "odd", "installation_years.parquet"))
-    return history_profile(clean_panel(panel)).select(*S.PROFILE_COLUMNS)
+    return profile_of(history_state(clean_panel(panel))).select(*S.PROFILE_COLUMNS)
 
 
 def test_site_profiles_survive_restart(spark, root, panel_parts):
