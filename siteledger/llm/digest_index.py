@@ -42,7 +42,8 @@ class DigestIndex:
         document that stays), ``group_size`` (equal texts in this batch), ``kept``, ``text_sha256``.
         A text that the index already holds keeps the document recorded there; of new equal texts the
         largest ``doc_id`` stays. Adding a batch again, such as after a failure, gives the same answer.
-        NULL and empty texts form one group. An empty batch adds nothing. Other columns are ignored.
+        NULL and empty texts form one group. Of equal
+        texts that all have a NULL ``doc_id``, each is kept. An empty batch adds nothing. Other columns are ignored.
         """
         batch = staged(self.spark, docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "batch-digests")
         groups = staged(
@@ -64,5 +65,5 @@ class DigestIndex:
         keep_id = F.coalesce("keep_id", "doc_id")
         return found.select(
             "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-            (keep_id == F.col("doc_id")).alias("kept"), F.col("digest").alias("text_sha256"),
+            keep_id.eqNullSafe(F.col("doc_id")).alias("kept"), F.col("digest").alias("text_sha256"),
         )

@@ -4,8 +4,8 @@
 2. Document frequencies give the shingle weights, and improved consistent weighted sampling draws samples
    that two texts share with a probability equal to their weighted Jaccard similarity. Texts with common
    shingles are also sampled with all weights at 1, so that near copies meet however many they are.
-3. Samples are banded. Within a bucket of one band, every text is first compared with one leader, chosen anew
-   for each bucket, so that large families of near copies come together at the cost of one comparison a text.
+3. Samples are banded. Within a bucket of one band, every text is first compared with one leader, the first of
+   its texts in a random order, so that large families of near copies come together at the cost of few comparisons.
 4. Where a bucket still holds several groups, the texts outside its largest group are compared with all texts of
    the bucket, block by block, so no pair that shares a bucket is passed over.
 5. Pairs whose Jaccard similarity, plain or weighted, reaches the threshold are links; groups are their components.
@@ -218,7 +218,8 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
     Two texts are near-duplicates if their Jaccard similarity reaches ``threshold``, with common shingles
     counted in full or less. With the default bands, a pair at the threshold shares a bucket with
     probability 0.998, one at 0.9 with 0.99999. Texts with equal words, apart from upper case and spacing, are always grouped. Texts without a
-    word (NULL, empty, blank) stay alone. An empty table gives an empty result; other columns are ignored.
+    word (NULL, empty, blank) stay alone. A NULL ``doc_id`` joins a group of equal words that has an id and is
+    then not kept; otherwise it stays alone and is kept. An empty table gives an empty result; other columns are ignored.
     """
     spark = docs.sparkSession
     hashed = staged(spark, _hash_texts(docs), "shingles")
@@ -236,12 +237,12 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
     # Copies are compared once, through their first document.
     copies = staged(spark, signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")), "copies")
     buckets = signed.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("bucket"))
-    # The leader is the text whose id, with its bits flipped by the bucket's key, is smallest.
-    flipped = F.col("doc_id").bitwiseXOR(F.col("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min(flipped).alias("m"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    leaders = staged(spark, leaders.select("bucket", F.col("m").bitwiseXOR(F.col("bucket")).alias("leader")), "leaders")
+    # Leaders follow one random order in all buckets, so that a family meets the same one in most of them.
+    rank = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")
+    leaders = buckets.groupBy("bucket").agg(F.min(rank).alias("m"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    leaders = staged(spark, leaders.select("bucket", F.col("m.doc_id").alias("leader")), "leaders")
     met = staged(spark, buckets.join(leaders, "bucket").where("doc_id <> leader"), "met")
-    pairs = staged(spark, met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), "pairs")
+    pairs = staged(spark, met.select("doc_id", "leader").distinct(), "pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weightings = sampler.value.weightings
@@ -250,9 +251,9 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
             similar = [weighted_jaccard(np.frombuffer(p.as_buffer(), np.uint32), np.frombuffer(q.as_buffer(), np.uint32), *weightings) >= threshold for p, q in zip(x, y)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["src", "dst"]).filter(pa.array(similar, pa.bool_()))
 
-    paired = staged(spark, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    paired = staged(spark, pairs.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct(), "paired")
     texts = hashed.select("doc_id", "hashes").join(paired, "doc_id", "left_semi")
-    full = pairs.join(texts.toDF("a", "hashes_a"), "a").join(texts.toDF("b", "hashes_b"), "b").select("a", "b", "hashes_a", "hashes_b")
+    full = pairs.join(texts, "doc_id").join(texts.toDF("leader", "leader_hashes"), "leader").select("doc_id", "leader", "hashes", "leader_hashes")
     labels = connected_components(staged(spark, full.mapInArrow(verify, "src bigint, dst bigint"), "links"))
 
     met = met.join(labels, F.col("doc_id") == F.col("v"), "left").select("bucket", "doc_id", F.coalesce("label", "doc_id").alias("label"))
@@ -265,4 +266,4 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
     grouped = staged(spark, grouped.join(sizes.where("class_size > 1"), "label").drop("n"), "classes")
     found = hashed.select("doc_id", "digest").join(grouped, "digest", "left")
     class_id = F.coalesce("label", "doc_id")
-    return found.select("doc_id", class_id.alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"), (class_id == F.col("doc_id")).alias("kept"))
+    return found.select("doc_id", class_id.alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"), class_id.eqNullSafe(F.col("doc_id")).alias("kept"))

@@ -45,6 +45,14 @@ def near_copies(rng, text, n, edits):
         yield " ".join(words)
 
 
+def test_documents_without_an_id_are_kept_or_dropped(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, 30) for _ in range(3)]
+    docs = documents(spark, [(None, texts[0]), (None, texts[1]), (1, texts[1]), (2, texts[2])])
+    for found in (new_index(spark).add(docs), find_near_duplicates(docs)):
+        assert sorted((r.doc_id or 0, r.kept) for r in found.select("doc_id", "kept").collect()) == [(0, False), (0, True), (1, True), (2, True)]
+
+
 def test_near_copies_are_grouped_and_other_texts_left_alone(spark):
     rng = random.Random(4)
     texts = [prose(rng, rng.randint(60, 300)) for _ in range(300)]
