@@ -102,7 +102,8 @@ def convert_arc(files: DataFrame, sequence: Column, min_revisit_bytes: int = 0)
     ``sequence`` numbers the records; it may use the columns of :func:`read_arc` but for ``payload``. Of
     records whose equal payloads have at least ``min_revisit_bytes`` bytes, the one with the largest number
     is a response; the others become revisits of it, without payload. Records without an HTTP header
-    become resources. Numbers must be unique. Payloads take part in a shuffle only where the table of
+    become resources. Records that share the largest number are responses, each, and so is a record whose
+    number is NULL. Paths must be unique. Payloads take part in a shuffle only where the table of
     revisits is too large to be sent to every task.
     """
     spark = files.sparkSession
@@ -135,7 +136,7 @@ def convert_arc(files: DataFrame, sequence: Column, min_revisit_bytes: int = 0)
     return r.select(F.concat(head, body).alias("value"))
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 5000, compression: str = "gzip") -> None:
+def write_warc(records: DataFrame, folder: str, records_per_file: int = 1000, compression: str = "gzip") -> None:
     """Writes WARC records to a new folder, each followed by two line breaks. A file has at most ``records_per_file``."""
     records.write.option("lineSep", END).option("compression", compression).option("maxRecordsPerFile", records_per_file).text(folder)
 
@@ -168,12 +169,13 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     def rows(content: bytes) -> Iterator[tuple]:
         for f, block in parse_warc(content):
-            digest, size, other = f["warc-payload-digest"].removeprefix("sha1:"), int(f["x-payload-length"]), f.get("x-refers-to-number")
+            digest, size = f["warc-payload-digest"].removeprefix("sha1:"), int(f["x-payload-length"])
+            number, other = f.get("x-number"), f.get("x-refers-to-number")
             if f["warc-type"] != "revisit":
                 payload = _split_http(block)[1] if f["warc-type"] == "response" else block
                 if (_digest(payload), len(payload)) != (digest, size):
                     raise ValueError(f"record {f['warc-record-id']} is damaged")
-            yield int(f["x-number"]), f["warc-type"], f["warc-record-id"].strip("<>"), f.get("warc-target-uri"), f["warc-date"], size, digest, other and int(other)
+            yield number and int(number), f["warc-type"], f["warc-record-id"].strip("<>"), f.get("warc-target-uri"), f["warc-date"], size, digest, other and int(other)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

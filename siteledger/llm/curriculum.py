@@ -64,18 +64,18 @@ def plan_mix(docs: DataFrame, max_repeats: int = MAX_REPEATS, curriculum=CURRICU
     slices of a source pile up in one task, however large the source.
     """
     spark = docs.sparkSession
-    sized = staged(spark, docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "document-sizes")
+    sized = staged(spark, docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.xxhash64("text").alias("_text")), "document-sizes")
     targets = staged(spark, source_targets(sized, max_repeats), "source-targets")
     order = unit_hash(F.col("doc_id"), F.lit(seed))
     placed = (
         sized.withColumnRenamed("source", "_source")
         .join(targets, F.col("_source").eqNullSafe(F.col("source")))
-        .select("doc_id", "size", "source", "source_size", "target", "weight", order.alias("_order"), F.floor(order * F.ceil(F.sqrt("source_docs"))).alias("_slice"))
+        .select("doc_id", "size", "_text", "source", "source_size", "target", "weight", order.alias("_order"), F.floor(order * F.ceil(F.sqrt("source_docs"))).alias("_slice"))
     )
     slices = placed.groupBy("source", "_slice").agg(F.sum("size").alias("_words"))
     earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(F.col("source").alias("_s"), F.col("_slice").alias("_k"), F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("source", "_slice").orderBy("_order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "_slice").orderBy("_order", "doc_id", "size", "_text").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("_within", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = placed.join(slices, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_slice") == F.col("_k")))
 
@@ -91,14 +91,17 @@ def plan_mix(docs: DataFrame, max_repeats: int = MAX_REPEATS, curriculum=CURRICU
     return (
         placed.withColumn("copies", copies)
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", times.alias("positions"))
-        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id", "size")
     )
 
 
-def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The training stream: every taken copy of every document, with its own columns, sorted by position.
+def mixed_documents(docs: DataFrame, key: str = "doc_id", position: str = "position", **options) -> DataFrame:
+    """The training stream: every taken copy of every document, with its own columns, sorted by ``position`` (0 to 1).
 
-    ``key`` names a column of whole numbers that is unique and never NULL. ``options`` go to :func:`plan_mix`.
+    ``key`` names a column of whole numbers that is unique and never NULL. A column of ``docs`` that is named
+    like ``position`` is replaced. ``options`` go to :func:`plan_mix`.
     """
-    plan = plan_mix(docs.select(F.col(key).alias("doc_id"), "source", "text"), **options).where("copies > 0").select(F.col("doc_id").alias("_mix_id"), F.explode("positions").alias("_mix_at"))
-    return docs.join(plan, F.col(key) == F.col("_mix_id")).orderBy("_mix_at", key).drop("_mix_id", "_mix_at")
+    plan = plan_mix(docs.select(F.col(key).alias("doc_id"), "source", "text"), **options).where("copies > 0")
+    plan = plan.select(F.struct(F.col("doc_id").alias("id")).alias("m"), F.explode("positions").alias("at"))
+    met = docs.drop(position).alias("d").join(plan.alias("p"), F.col(f"d.{key}") == F.col("p.m.id"))
+    return met.select("d.*", F.col("p.at").alias(position)).orderBy(position, key)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -146,12 +147,19 @@ def fit_field(texts: list[tuple[np.ndarray, np.ndarray]], passes: int = 150, rat
     return LineField(weights, steps)
 
 
+def some_lines(text: str | None, lines: int) -> np.ndarray:
+    """Traits of up to ``lines`` neighbouring lines of a text, at a place that is random but the same for equal texts."""
+    traits = line_traits(text)[0]
+    start = crc32((text or "").encode()) % max(1, len(traits) - lines + 1)
+    return traits[start : start + lines]
+
+
 def train_line_field(docs: DataFrame, labels: DataFrame, sample: int = 1200, lines: int = 200) -> LineField:
     """Learns from about ``sample`` documents with a ``quality`` label outside the held-out quarter.
 
     There are no labels for lines, so they start with their document's and are corrected once: after a first
     fit, lines of poor documents that look like content become content. ``lines`` bounds how many lines of
-    one document are learned from. Without labels of both kinds the field marks everything as content.
+    one document are learned from (see :func:`some_lines`). Without labels of both kinds the field marks everything as content.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & ~is_held_out(F.col("doc_id"))).select(F.col("doc_id").alias("_id"), "quality")
     sizes = {r.quality: r["count"] for r in usable.groupBy("quality").count().collect()}
@@ -160,7 +168,7 @@ def train_line_field(docs: DataFrame, labels: DataFrame, sample: int = 1200, lin
     share = F.when(F.col("quality") == 1, sample / 2 / sizes[1]).otherwise(sample / 2 / sizes[0])
     chosen = usable.where(unit_hash(F.col("_id"), F.lit(9)) < share)  # bounded by ``sample``, hence the broadcast
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select(F.struct("doc_id", "quality").alias("row"), "text")
-    measured = map_texts(rows, lambda texts: ((line_traits(t)[0][:lines].ravel().tolist(),) for t in texts), "traits array<double>", key="row")
+    measured = map_texts(rows, lambda texts: ((some_lines(t, lines).ravel().tolist(),) for t in texts), "traits array<double>", key="row")
     found = sorted(measured.select("row.*", "traits").where("size(traits) > 0").collect(), key=lambda r: r.doc_id)
     if len({r.quality for r in found}) < 2:
         return LineField(np.eye(len(TRAITS))[0], np.zeros((2, 2)))

@@ -24,13 +24,21 @@ _RUNS = ((re.compile(r"[0-9]+"), "0"), (re.compile(r"[^\W\d_]{2,}"), lambda m: "
 REPEATED = "=before"
 
 
+_LONG = 64
+
+
+def word_shape(word: str) -> str:
+    """A word with its runs of digits, letters and signs shortened."""
+    for pattern, new in _RUNS:
+        word = pattern.sub(new, word)
+    return word
+
+
 class _Shapes(dict):
-    """Remembers the shape of the words seen by this worker, up to a bound."""
+    """Remembers the shape of the words of up to 64 characters seen by this worker, up to a bound."""
 
     def __missing__(self, word: str) -> str:
-        shape = word[:64]
-        for pattern, new in _RUNS:
-            shape = pattern.sub(new, shape)
+        shape = word_shape(word)
         if len(self) > 300_000:
             self.clear()
         self[word] = shape
@@ -41,9 +49,12 @@ _SHAPE_OF = _Shapes()
 
 
 def style_terms(text: str | None) -> Counter:
-    """How often each style term occurs in the whole text."""
+    """How often each style term occurs in the whole text. A word of over 64 characters counts by the pieces of its shape."""
     words = (text or "").split()
-    terms = Counter(map(_SHAPE_OF.__getitem__, words))
+    long = [w for w in words if len(w) > _LONG]
+    terms = Counter(map(_SHAPE_OF.__getitem__, [w for w in words if len(w) <= _LONG] if long else words))
+    for word in long:
+        terms.update(re.findall(".{1,8}", word_shape(word)))
     again = sum(map(str.__eq__, words, words[1:]))
     if again:
         terms[REPEATED] = 4 * again
@@ -78,7 +89,8 @@ class QualityModel:
         k = min(self.neighbours, len(self.labels))
         nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0) ** 2 + 1e-6
-        return (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
+        share = (weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1)
+        return np.where(cosines.any(axis=1), share, self.labels.mean())  # nothing is near a text without known terms
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, vocabulary: int = 1000, dimensions: int = 32, neighbours: int = 15) -> QualityModel | None:
@@ -94,8 +106,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, vocabu
 
     def bags_of(texts):
         for text in texts:
-            top = dict(style_terms(text).most_common(vocabulary))
-            yield list(top), list(top.values())
+            found = style_terms(text)
+            yield list(found), list(found.values())
 
     counted = map_texts(rows, bags_of, "terms array<string>, counts array<int>", key="row")
     found = sorted(counted.select("row.*", "terms", "counts").collect(), key=lambda r: r.doc_id)
@@ -117,8 +129,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, vocabu
 def quality_score(model: QualityModel | None) -> Callable[[Column], Column]:
     """A function from a text column to its score, 0 to 1. It needs no shuffle and leaves other columns in the JVM.
 
-    NULL and empty texts have no terms and get the vote of arbitrary neighbours, that is about the share of
-    good documents. Without any labelled document nothing speaks against a text, and the score is 1.
+    NULL and empty texts have no terms and get the share of good documents in the sample. Without any labelled document nothing speaks against a text, and the score is 1.
     """
 
     @F.pandas_udf("double")

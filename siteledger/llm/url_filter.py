@@ -24,23 +24,27 @@ DEFAULT_RULES = (
     ("block", "com", "/de/"),
 )
 
-# Host names made up as training examples of unwanted sites: gambling, pills, adult, ad tracking, link farms.
+# Host names made up as training examples of unwanted sites: gambling, pills, adult, ad tracking, link farms, scams.
 BLOCKED_NAMES = (
-    "casino-win", "best-casino", "royal-casino-online", "casino", "jackpot-slots", "free-slots", "free-bets",
-    "sports-bets", "bets-now", "poker-bonus", "lotto-win", "big-win-bonus", "cheap-pills", "pills-online",
-    "diet-pills", "buy-viagra", "cheap-meds", "pharma-discount", "adult-x", "adult-cams", "xxx-videos", "sexy-chat",
-    "hot-adult-dating", "porn-tube", "ads-track", "track-click", "ads-server", "click-ads", "pop-ads", "adtracker",
-    "spam-farm", "link-farm", "seo-spam", "spam-links", "content-farm", "free-money", "easy-cash-loans",
-    "payday-loans", "crypto-doubler", "win-free-phone", "replica-watches", "cheap-replica-bags",
+    "casino", "royal-casino-online", "casino24", "mega-jackpot", "slots-bonus", "lucky-slots", "poker-stars-club", "live-poker", "bet365-mirror", "sportsbetting",
+    "betting-tips", "bets-today", "bingo-spins", "roulette-vip", "lotto-winner", "win-big-prizes", "free-spins", "freebonus",
+    "diet-pills", "pills-online", "buy-viagra", "cialis-shop", "cheap-meds", "cheapdrugs", "pharma-discount", "no-prescription-rx", "weightloss-miracle",
+    "adult-dating", "adultcams", "xxx-videos", "sexy-chat", "porn-tube", "free-porn", "escort-girls", "nude-pics", "hot-singles",
+    "adserver", "ads-network", "popads", "banner-ads", "clicktracker", "track-pixel", "tracking-cdn", "ad-click", "affiliate-clicks",
+    "link-farm", "seo-backlinks", "spam-links", "spammer", "content-mill", "article-spinner", "traffic-farm",
+    "free-money", "easy-cash-loans", "payday-loans", "crypto-doubler", "free-iphone", "replica-watches", "cheap-replica-bags", "cheap-followers",
 )
 # Host names made up as training examples of ordinary sites.
 WANTED_NAMES = (
-    "wikipedia", "city-library", "university", "science-news", "theatre", "weather", "gardening", "history-museum",
-    "cooking", "open-source", "python-docs", "railways", "thenation", "there", "therapy-notes", "thinking", "other",
-    "northern-herald", "station", "tionton", "theron", "thestone", "anders", "handball", "bleeding-heart-flowers",
-    "water-works", "fire-brigade", "local-council", "school-district", "mathematics", "physics-forum", "bird-watch",
-    "travel-diary", "mountain-huts", "chess-club", "choir", "philosophy", "translation", "dictionary", "newspaper",
-    "nature-reserve", "architecture",
+    "encyclopedia", "city-library", "university", "science-news", "theatre", "weather", "gardening", "history-museum", "cooking", "open-source", "python-docs",
+    "railways", "nation", "there", "therapy-notes", "thinking", "other", "northern-herald", "station", "handball", "bleeding-heart-flowers", "water-works",
+    "fire-brigade", "local-council", "school-district", "mathematics", "physics-forum", "bird-watch", "travel-diary", "mountain-huts", "chess-club", "choir",
+    "philosophy", "translation", "dictionary", "newspaper", "nature-reserve", "architecture", "linguistics", "astronomy", "photo-album", "harbour-tours",
+    "wind-energy", "farmers-market", "apple-farm", "county-archive", "parliament", "orchestra", "bakery", "bicycle-repair", "knitting", "astrid-larsen",
+    "jonathan-reed", "thornhill", "southwold", "heathland", "brightwater", "anderson-and-sons", "ministry-of-health", "hospital", "pharmacology-lectures",
+    "free-software", "freedom-press", "winter-sports", "windows-help", "better-sleep", "alphabet", "advent-calendar", "address-book", "clickable-maps",
+    "race-track-records", "soundtrack", "linked-data", "hyperlink-history", "money-museum", "caspian-sea", "pillars-of-rome", "spanish-course",
+    "adult-education", "market-hall", "red-cross", "thunderstorm", "ethnography", "rhythm", "earthquake", "methods", "authors", "northwest", "growth", "lighthouse",
 )
 # Paths appear under both kinds of host, so that the model learns from names rather than from layouts.
 _EXAMPLE_URLS = ("https://www.{}.example.com/en/17", "http://{}.example.net/de/2040.html", "https://blog.{}.example.org/fr/9/?page=2")
@@ -91,11 +95,11 @@ def train_url_model(labelled: DataFrame, buckets: int = 1 << 16, regularisation:
     return Pipeline(stages=steps).fit(rows)
 
 
-def filter_urls(pages: DataFrame, model: PipelineModel, rules=DEFAULT_RULES, key: str = "page_id", threshold: float = 0.8) -> DataFrame:
+def filter_urls(pages: DataFrame, model: PipelineModel, rules=DEFAULT_RULES, key: str = "page_id", threshold: float = 0.6) -> DataFrame:
     """Judges every URL: ``key``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block), ``block_score``.
 
     The verdict is that of the longest fitting rule, otherwise ``block`` where the model's probability
-    reaches ``threshold``. A NULL URL, or one without ``://``, has empty parts, fits no rule and is judged
+    reaches ``threshold``. The default is the lowest one with the best accuracy on names left out of training. A NULL URL, or one without ``://``, has empty parts, fits no rule and is judged
     by the model like any other. Repeated rows are judged alike; an empty table gives an empty result;
     other columns of ``pages`` are ignored.
     """

@@ -3,6 +3,7 @@ import os
 import random
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 from rows import by_id, documents, prose
 
@@ -11,6 +12,16 @@ from siteledger.llm.curriculum import mixed_documents, plan_mix
 from siteledger.session import run_folder
 
 
+@pytest.fixture
+def several_files(spark):
+    """Small results are written to as many files as there are partitions."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
 def mix_rows():
     sources = {"a": 30, "b": 300, "c": 30, None: 60}
     rows = [(s, n) for s, count in sources.items() for n in range(count)]
@@ -42,8 +53,11 @@ def test_targets_repeats_and_positions(spark):
     assert all(0 <= p <= 1 for r in got.values() for p in r.positions)
     assert got == by_id(plan_mix(docs.repartition(5)))  # reruns agree
     mixed = mixed_documents(docs)
-    assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in got.values())
+    assert mixed.columns == [*docs.columns, "position"] and mixed.count() == sum(r.copies for r in got.values())
     assert plan_mix(docs.limit(0)).count() == 0
+    same_id = documents(spark, [(1, "w " * n, "en", "a") for n in range(1, 40)] + [(2, "w " * 9, "en", "b")] * 50)
+    runs = [sorted((r.size, r.copies, r.positions) for r in plan_mix(same_id.repartition(n)).collect()) for n in (1, 5)]
+    assert runs[0] == runs[1]
 
 
 def test_curriculum_moves_weight_over_time(spark):
@@ -91,7 +105,7 @@ def test_archives_convert_and_read_back(spark):
     assert convert_arc(files.limit(0), number).count() == 0
 
 
-def test_pipeline_keeps_clean_documents(spark):
+def test_pipeline_keeps_clean_documents(spark, several_files):
     rng = random.Random(8)
     folder = run_folder(spark, "pipeline-test")
     texts = ["\n".join(prose(rng, 40) for _ in range(3)) for _ in range(120)]
@@ -106,7 +120,12 @@ def test_pipeline_keeps_clean_documents(spark):
     assert set(range(3, 120)) <= left and not left & set(range(120, 160)) and len(left & {1, 161}) == 1 and len(left & {2, 162}) == 1
     if os.environ.get("TOKENIZER_DIR"):
         result = corpus_pipeline.run(spark, folder)
-        assert {"doc_id", "ids"} <= set(result.columns) and set(range(3, 120)) <= {r.doc_id for r in result.collect()}
+        assert {"doc_id", "position", "ids"} <= set(result.columns) and set(range(3, 120)) <= {r.doc_id for r in result.collect()}
+        parts = {}
+        for r in result.select("position", F.input_file_name().alias("file")).collect():
+            parts.setdefault(r.file.rsplit("/", 1)[1], []).append(r.position)
+        in_order = [p for name in sorted(parts) for p in parts[name]]
+        assert len(parts) > 1 and in_order == sorted(in_order)  # the files follow the training order
 
 
 def test_stages_take_repeated_rows_and_null_ids(spark):
@@ -117,5 +136,7 @@ def test_stages_take_repeated_rows_and_null_ids(spark):
     found = lambda df: sorted(r.text for r in df.collect())
     assert found(corpus_pipeline.drop_exact_copies(spark, docs, "")) == sorted(texts)
     assert found(corpus_pipeline.drop_near_copies(spark, docs, "")) == sorted(texts)
-    mixed = corpus_pipeline.mix_to_targets(spark, docs, "")  # a single source is taken once as a whole
-    assert mixed.columns == docs.columns and found(mixed) == sorted(t for _, t in rows)
+    # A single source is taken once as a whole, also where the input has columns named like the stage's own.
+    for more in ({}, {"row_key": F.lit(1), "_mix_at": F.lit(1), "_mix_id": F.lit(1), "position": F.lit(7.0), "d": F.lit(1), "m": F.lit(1)}):
+        mixed = corpus_pipeline.mix_to_targets(spark, docs.withColumns(more) if more else docs, "")
+        assert set(mixed.columns) == {*docs.columns, *more, "position"} and found(mixed) == sorted(t for _, t in rows)

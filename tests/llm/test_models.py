@@ -9,8 +9,9 @@ from rows import by_id, documents, prose
 from siteledger.llm.common import is_held_out
 from siteledger.llm.language_id import predict_languages, train_profiles
 from siteledger.llm.line_labels import TRAITS, LineField, base_counts, fit_field, judge_documents, train_line_field
-from siteledger.llm.quality_neighbours import score_quality, train_quality
-from siteledger.llm.url_filter import example_urls, filter_urls, train_url_model
+from siteledger.llm.line_labels import some_lines
+from siteledger.llm.quality_neighbours import score_quality, style_terms, train_quality
+from siteledger.llm.url_filter import BLOCKED_NAMES, WANTED_NAMES, example_urls, filter_urls, train_url_model
 
 ODD = [None, "", " \n ", "123 !!", "a", "x " * 50_000]
 
@@ -37,6 +38,23 @@ def test_urls_follow_rules_then_the_model(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_unwanted_names_outside_the_training_table_are_blocked(spark):
+    unseen = {"casino-win": "block", "cheap-pills": "block", "free-bets": "block", "spam-farm": "block", "adult-x": "block", "ads-track": "block", "river-maps": "allow", "old-town-tales": "allow"}
+    assert not set(unseen) & {*BLOCKED_NAMES, *WANTED_NAMES}
+    pages = spark.createDataFrame([(i, f"http://www.{n}.example.net/en/{i}") for i, n in enumerate(unseen)], "page_id bigint, url string")
+    got = by_id(filter_urls(pages, train_url_model(example_urls(spark))), "page_id")
+    assert [got[i].verdict for i in range(len(unseen))] == list(unseen.values())
+
+
+def test_models_read_all_parts_of_a_text():
+    junk = "A" * 100 + "!?" * 300
+    assert style_terms("word " + "ab1" * 100 + junk) != style_terms("word " + "ab1" * 100)
+    assert sum(style_terms("日本語" * 500).values()) >= 1
+    lines = [f"{'word ' * (i % 30 + 1)}{i}" for i in range(1000)]
+    starts = {some_lines("\n".join(lines[k:]), 5).tobytes() for k in range(20)}
+    assert len(starts) > 10 and len(some_lines("one line", 5)) == 1 and len(some_lines(None, 5)) == 0
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     kinds = {"aa": "ba ke li mo nu", "bb": "sch ung der ein heit", "cc": "ção ões que ar inho"}
