@@ -4,7 +4,9 @@ Every stage takes the session, the documents left by the stage before it and the
 stage that was written is not repeated when a later one fails.
 
 ``doc_id`` may repeat or be NULL. The first stage gives each row a key of its own, written with its result, by
-which the later stages tell rows apart; the mix, which repeats rows, ends it.
+which the later stages tell rows apart; the mix, which repeats rows, replaces it by each copy's ``position`` in
+training. The result is sorted by position. The key is recognised by a mark in its column's metadata, so an input
+column of the same name does no harm.
 """
 
 from __future__ import annotations
@@ -23,27 +25,36 @@ from siteledger.llm.quality_neighbours import quality_score, train_quality
 from siteledger.session import run_folder
 
 MIN_QUALITY = 0.7
-ROW_KEY = "_row_key"
+_MARK = "row key"
+
+
+def _row_key(docs: DataFrame) -> str | None:
+    """The column that holds the row keys, if there is one."""
+    return next((f.name for f in docs.schema if f.metadata.get(_MARK)), None)
 
 
 def _with_row_key(docs: DataFrame) -> DataFrame:
-    return docs if ROW_KEY in docs.columns else docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    name = "row_key"
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return docs.select("*", F.monotonically_increasing_id().alias(name, metadata={_MARK: True}))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The documents with their row keys; where these are missing, they are written first, so that they stay the same."""
-    return docs if ROW_KEY in docs.columns else staged(docs.sparkSession, _with_row_key(docs), "keyed-documents")
+    return docs if _row_key(docs) else staged(docs.sparkSession, _with_row_key(docs), "keyed-documents")
 
 
 def _by_key(docs: DataFrame) -> DataFrame:
     """The texts, with the row key in place of ``doc_id``."""
-    return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
+    return docs.select(F.col(_row_key(docs)).alias("doc_id"), "text")
 
 
 def _without(docs: DataFrame, judged: DataFrame, name: str) -> DataFrame:
     """The documents that ``judged``, by row key, does not mark as dropped. Texts move only where the dropped rows are many."""
-    dropped = staged(docs.sparkSession, judged.where("NOT kept").select(F.col("doc_id").alias(ROW_KEY)), name)
-    return docs.join(dropped, ROW_KEY, "left_anti").select(docs.columns)
+    key = _row_key(docs)
+    dropped = staged(docs.sparkSession, judged.where("NOT kept").select(F.col("doc_id").alias(key)), name)
+    return docs.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,14 +78,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that sources meet their targets, in training order."""
-    return mixed_documents(_keyed(docs), key=ROW_KEY).drop(ROW_KEY)
+    """Repeats or leaves out documents so that sources meet their targets, in training order, and adds each copy's ``position``."""
+    docs = _keyed(docs)
+    return mixed_documents(docs, key=_row_key(docs)).drop(_row_key(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes the documents as piece ids, each ended by the end id."""
-    encoded = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encoded.withColumn("n_tokens", F.size("ids"))
+    """Encodes the documents as piece ids, each ended by the end id, and puts them in training order."""
+    rows = docs.select(F.struct("doc_id", "position").alias("doc_id"), "text")
+    encoded = encode_documents(rows, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return encoded.select("doc_id.*", "ids", F.size("ids").alias("n_tokens")).orderBy("position", "doc_id")
 
 
 STAGES = [
