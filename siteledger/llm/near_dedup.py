@@ -4,8 +4,8 @@
 2. Document frequencies give the shingle weights, and improved consistent weighted sampling draws samples
    that two texts share with a probability equal to their weighted Jaccard similarity. Texts with common
    shingles are also sampled with all weights at 1, so that near copies meet however many they are.
-3. Samples are banded. Within a bucket of one band, every text is first compared with one leader, the first of
-   its texts in a random order, so that large families of near copies come together at the cost of few comparisons.
+3. Samples are banded. Within a bucket of one band, every text is first compared with one leader, chosen anew
+   for each bucket, so that large families of near copies come together at the cost of one comparison a text.
 4. Where a bucket still holds several groups, the texts outside its largest group are compared with all texts of
    the bucket, block by block, so no pair that shares a bucket is passed over.
 5. Pairs whose Jaccard similarity, plain or weighted, reaches the threshold are links; groups are their components.
@@ -54,6 +54,17 @@ def shingles(text: str | None) -> np.ndarray:
     return np.sort((_mix(total) >> np.uint64(32)).astype(np.uint32))
 
 
+def pack(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, all lowest bytes first and all highest last: the latter are mostly zero and compress away."""
+    return np.diff(hashes, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    """The hashes behind :func:`pack`, from an Arrow value."""
+    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 class WeightedSampler:
     """Draws consistent weighted samples of shingle multisets; equal for equal seeds everywhere."""
 
@@ -145,7 +156,7 @@ def _hash_texts(docs: DataFrame) -> DataFrame:
         for text in texts:
             found = shingles(text)
             words = b" ".join((text or "").lower().encode().split())
-            yield (blake2b(words, digest_size=16).digest(), found.tobytes()) if len(found) else (None, None)
+            yield (blake2b(words, digest_size=16).digest(), pack(found)) if len(found) else (None, None)
 
     return map_texts(docs, rows, "digest binary, hashes binary")
 
@@ -162,7 +173,7 @@ def shingle_weights(hashed: DataFrame) -> np.ndarray:
         seen = np.zeros(_FREQUENCY_MASK + 2, np.int64)
         for batch in batches:
             for h in batch.column(0):
-                seen[np.unique(np.frombuffer(h.as_buffer(), np.uint32) & _FREQUENCY_MASK)] += 1
+                seen[np.unique(unpack(h) & _FREQUENCY_MASK)] += 1
                 seen[-1] += 1
         some = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(seen[some])], ["low_bits", "n"])
@@ -196,7 +207,7 @@ def _links_between_groups(met: DataFrame, hashed: DataFrame, sampler: Broadcast,
     dealt_ids = staged(spark, dealt.select("doc_id").distinct(), "dealt-ids")  # so that only their texts are shuffled
 
     def compare(block: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(h.as_buffer(), np.uint32) for h in block["hashes"]]
+        hashes = [unpack(h) for h in block["hashes"]]
         is_open, label = np.array(block["open"]), np.array(block["label"])
         a, b = np.flatnonzero(is_open), np.flatnonzero(~is_open)
         found = np.zeros((0, 2), np.int64)
@@ -228,7 +239,7 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [sampler.value.bands_of(np.frombuffer(h.as_buffer(), np.uint32)) for h in batch.column(2)]
+            keys = [sampler.value.bands_of(unpack(h)) for h in batch.column(2)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "digest", "bands"])
 
     signed = hashed.where("hashes IS NOT NULL").mapInArrow(sign, "doc_id bigint, digest binary, bands array<bigint>")
@@ -237,18 +248,19 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
     # Copies are compared once, through their first document.
     copies = staged(spark, signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")), "copies")
     buckets = signed.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("bucket"))
-    # Leaders follow one random order in all buckets, so that a family meets the same one in most of them.
-    rank = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")
-    leaders = buckets.groupBy("bucket").agg(F.min(rank).alias("m"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    leaders = staged(spark, leaders.select("bucket", F.col("m.doc_id").alias("leader")), "leaders")
+    # The leader is the text whose id, with its bits flipped by the bucket's key, is smallest.
+    flipped = F.col("doc_id").bitwiseXOR(F.col("bucket"))
+    leaders = buckets.groupBy("bucket").agg(F.min(flipped).alias("m"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    leaders = staged(spark, leaders.select("bucket", F.col("m").bitwiseXOR(F.col("bucket")).alias("leader")), "leaders")
     met = staged(spark, buckets.join(leaders, "bucket").where("doc_id <> leader"), "met")
-    pairs = staged(spark, met.select("doc_id", "leader").distinct(), "pairs")
+    # Two texts that lead each other's buckets are one pair.
+    pairs = staged(spark, met.select(F.least("doc_id", "leader").alias("doc_id"), F.greatest("doc_id", "leader").alias("leader")).distinct(), "pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weightings = sampler.value.weightings
         for batch in batches:
             x, y = batch.column(2), batch.column(3)
-            similar = [weighted_jaccard(np.frombuffer(p.as_buffer(), np.uint32), np.frombuffer(q.as_buffer(), np.uint32), *weightings) >= threshold for p, q in zip(x, y)]
+            similar = [weighted_jaccard(unpack(p), unpack(q), *weightings) >= threshold for p, q in zip(x, y)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["src", "dst"]).filter(pa.array(similar, pa.bool_()))
 
     paired = staged(spark, pairs.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct(), "paired")

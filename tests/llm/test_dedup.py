@@ -2,10 +2,11 @@ import hashlib
 import random
 import uuid
 
+import pyarrow as pa
 from rows import by_id, documents, prose
 
 from siteledger.llm.digest_index import DigestIndex
-from siteledger.llm.near_dedup import find_near_duplicates, shingles, similarities, weighted_jaccard
+from siteledger.llm.near_dedup import find_near_duplicates, pack, shingles, similarities, unpack, weighted_jaccard
 from siteledger.session import run_folder
 
 
@@ -130,6 +131,11 @@ def test_near_dedup_odd_rows(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_packed_shingles_come_back():
+    for text in ("a", "one two three four five six", "la " * 50, prose(random.Random(1), 5000)):
+        assert (unpack(pa.scalar(pack(shingles(text)))) == shingles(text)).all()
+
+
 def test_weighted_jaccard_counts_repeats():
     import numpy as np
 
