@@ -243,18 +243,18 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "digest", "bands"])
 
     signed = hashed.where("hashes IS NOT NULL").mapInArrow(sign, "doc_id bigint, digest binary, bands array<bigint>")
-    signed = staged(spark, signed, "bands")
 
     # Copies are compared once, through their first document.
-    copies = staged(spark, signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")), "copies")
-    buckets = signed.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("bucket"))
+    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.any_value("bands").alias("bands"))
+    copies = staged(spark, copies, "copies")
+    buckets = copies.where("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("bucket"))
     # The leader is the text whose id, with its bits flipped by the bucket's key, is smallest.
     flipped = F.col("doc_id").bitwiseXOR(F.col("bucket"))
     leaders = buckets.groupBy("bucket").agg(F.min(flipped).alias("m"), F.count(F.lit(1)).alias("n")).where("n > 1")
     leaders = staged(spark, leaders.select("bucket", F.col("m").bitwiseXOR(F.col("bucket")).alias("leader")), "leaders")
     met = staged(spark, buckets.join(leaders, "bucket").where("doc_id <> leader"), "met")
     # Two texts that lead each other's buckets are one pair.
-    pairs = staged(spark, met.select(F.least("doc_id", "leader").alias("doc_id"), F.greatest("doc_id", "leader").alias("leader")).distinct(), "pairs")
+    pairs = staged(spark, met.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), "pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weightings = sampler.value.weightings
@@ -263,9 +263,10 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 1
             similar = [weighted_jaccard(unpack(p), unpack(q), *weightings) >= threshold for p, q in zip(x, y)]
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["src", "dst"]).filter(pa.array(similar, pa.bool_()))
 
-    paired = staged(spark, pairs.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct(), "paired")
+    paired = staged(spark, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
     texts = hashed.select("doc_id", "hashes").join(paired, "doc_id", "left_semi")
-    full = pairs.join(texts, "doc_id").join(texts.toDF("leader", "leader_hashes"), "leader").select("doc_id", "leader", "hashes", "leader_hashes")
+    # Both sides rename alike, so that Spark shuffles the texts once for both joins.
+    full = pairs.join(texts.toDF("a", "hashes_a"), "a").join(texts.toDF("b", "hashes_b"), "b").select("a", "b", "hashes_a", "hashes_b")
     labels = connected_components(staged(spark, full.mapInArrow(verify, "src bigint, dst bigint"), "links"))
 
     met = met.join(labels, F.col("doc_id") == F.col("v"), "left").select("bucket", "doc_id", F.coalesce("label", "doc_id").alias("label"))
