@@ -6,7 +6,8 @@ report-year tonnage. A selection whose only chip has a NULL field selects every
 
 Resolution never pairs every site with every selection: each selection is joined to the sites through
 one "lead" field (its most selective categorical field) by an equi-join against the table of its
-chips, and its other fields are tested against small per-selection value arrays. A
+chips. Where it constrains more fields, the sites so found meet the chips again on every field, and those
+that satisfy as many fields as the selection constrains stay. The work grows with the chips. A
 selection without categorical fields is joined through a constant pseudo-field every site carries.
 """
 
@@ -53,58 +54,57 @@ def selection_site_attributes(ranked_sites: DataFrame, assignment: DataFrame) ->
 
 
 def selection_rules(selections: DataFrame) -> DataFrame:
-    """Per selection: which fields it constrains, their allowed values, tonnage bounds and its lead field."""
-    chips = selections.select("selection_id", "field", "value").distinct()
-    f, v = F.col("field"), F.col("value")
+    """Per selection: its lead field, how many categorical fields it constrains, and its tonnage bounds.
+
+    A row is of fixed size, however many chips the selection has. Selections with an unknown field are left out.
+    """
+    f = F.col("field")
+    mt_value = F.trim("value").try_cast("double")
     known = [name for name, _ in CHIP_FIELDS] + list(RANGE_FIELDS)
-    aggs = []
-    for name, _ in CHIP_FIELDS:
-        aggs.append(F.count_if(f == name).alias(f"has_{name}"))
-        aggs.append(F.collect_set(F.when(f == name, v)).alias(f"vals_{name}"))
-    mt_value = F.trim(v).try_cast("double")
-    aggs += [
-        F.count_if(f == "min_mt").alias("has_min_mt"),
-        F.min(F.when(f == "min_mt", mt_value)).alias("min_mt"),
-        F.count_if(f == "max_mt").alias("has_max_mt"),
-        F.max(F.when(f == "max_mt", mt_value)).alias("max_mt"),
-        F.count_if(f.isNotNull() & ~f.isin(*known)).alias("n_unknown"),
-    ]
-    rules = chips.groupBy("selection_id").agg(*aggs)
-    lead = None
-    for name, _ in CHIP_FIELDS:
-        cond = F.col(f"has_{name}") > 0
-        lead = F.when(cond, F.lit(name)) if lead is None else lead.when(cond, F.lit(name))
-    return rules.withColumn("lead", lead.otherwise(F.lit(_ANY)))
+    uses = {name: F.count_if(f == name) > 0 for name in known}
+    return (
+        selections.groupBy("selection_id")
+        .agg(
+            F.coalesce(*[F.when(uses[name], F.lit(name)) for name, _ in CHIP_FIELDS], F.lit(_ANY)).alias("lead"),
+            reduce(lambda a, b: a + b, [uses[name].cast("int") for name, _ in CHIP_FIELDS]).alias("n_fields"),
+            uses["min_mt"].alias("has_min_mt"),
+            F.min(F.when(f == "min_mt", mt_value)).alias("min_mt"),
+            uses["max_mt"].alias("has_max_mt"),
+            F.max(F.when(f == "max_mt", mt_value)).alias("max_mt"),
+            F.count_if(~f.isin(*known)).alias("n_unknown"),
+        )
+        .where("n_unknown = 0")
+        .drop("n_unknown")
+    )
 
 
 def select_sites(site_attrs: DataFrame, selections: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """``(selection_id, installation_id)`` for every site each selection selects."""
-    rules = selection_rules(selections).where(F.col("n_unknown") == 0)
-    lead_vals = F.col("vals_" + CHIP_FIELDS[0][0])
-    for name, _ in CHIP_FIELDS[1:]:
-        lead_vals = F.when(F.col("lead") == name, F.col(f"vals_{name}")).otherwise(lead_vals)
-    lead_vals = F.when(F.col("lead") == _ANY, F.array(F.lit(_ANY))).otherwise(lead_vals)
-    chips = rules.select("*", F.explode(lead_vals).alias("lead_value"))
-
-    keyed = site_attrs.select(
-        "*",
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(name).alias("k"), F.col(c).cast("string").alias("v")) for name, c in CHIP_FIELDS],
-                F.struct(F.lit(_ANY).alias("k"), F.lit(_ANY).alias("v")),
-            )
-        ).alias("kv"),
+    """``(selection_id, installation_id)`` for every site each selection selects.
+
+    ``site_attrs`` holds each site once.
+    """
+    rules = selection_rules(selections)
+    chips = selections.select("selection_id", "field", "value").where(F.col("value").isNotNull()).distinct()
+    lead_chips = rules.join(
+        chips.withColumnRenamed("field", "lead"), ["selection_id", "lead"], "left"
+    ).withColumn("value", F.when(F.col("lead") == _ANY, F.lit(_ANY)).otherwise(F.col("value")))
+
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(c).cast("string").alias("value")) for name, c in CHIP_FIELDS])
+    any_field = F.array(F.struct(F.lit(_ANY).alias("field"), F.lit(_ANY).alias("value")))
+    sites = site_attrs.select("installation_id", to_mt("em_2025_t").alias("mt"), fields.alias("fields"))
+    keyed = sites.select("*", F.inline(F.concat("fields", any_field))).withColumnRenamed("field", "lead")
+    mt = F.col("mt")
+    met = keyed.join(lead_chips, ["lead", "value"], "inner").where(
+        (~F.col("has_min_mt") | (mt >= F.col("min_mt"))) & (~F.col("has_max_mt") | (mt <= F.col("max_mt")))
     )
-    j = keyed.join(
-        chips, (F.col("kv.k") == F.col("lead")) & (F.col("kv.v") == F.col("lead_value")), "inner"
+
+    pair = ["selection_id", "installation_id"]
+    settled = met.where("n_fields <= 1").select(pair)
+    tested = met.where("n_fields > 1").select(*pair, "n_fields", F.inline("fields"))
+    satisfied = tested.join(chips, ["selection_id", "field", "value"], "inner").groupBy(pair)
+    return settled.unionByName(
+        satisfied.agg(F.count(F.lit(1)).alias("n"), F.first("n_fields").alias("n_fields")).where("n = n_fields").select(pair)
     )
-    cond = F.lit(True)
-    for name, c in CHIP_FIELDS:
-        cond = cond & ((F.col(f"has_{name}") == 0) | F.array_contains(F.col(f"vals_{name}"), F.col(c).cast("string")))
-    mt = to_mt("em_2025_t")
-    cond = cond & ((F.col("has_min_mt") == 0) | (mt >= F.col("min_mt")))
-    cond = cond & ((F.col("has_max_mt") == 0) | (mt <= F.col("max_mt")))
-    return j.where(F.coalesce(cond, F.lit(False))).select("selection_id", "installation_id")
 
 
 def selection_ids(selections: DataFrame) -> DataFrame:

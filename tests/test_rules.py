@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from siteledger.operators.explore import select_sites
 from siteledger.operators.extract import ExtractCheckError
 from siteledger.plans import queries as Q
 from siteledger.sources.tables import MissingColumnsError
@@ -218,3 +219,29 @@ def test_selection_rules(spark, tmp_path):
     assert got == [(1, "DE_1"), (1, "DE_2"), (1, "PL_1"), (2, "DE_2"), (3, "PL_1")]
     k = {r.selection_id: r for r in Q.selection_kpis(spark, folder).collect()}
     assert k[4].installations == 0 and k[4].mt_2025 is None and k[1].share_pct == pytest.approx(100.0)
+
+
+def test_selection_of_ten_thousand_chips(spark):
+    """Long lists of plants and holders, crossed with another field, against a plain loop over the sites."""
+    sites = [(f"S{i}", f"H{i % 700}", None if i % 11 == 0 else f"R{i % 5}", "DE" if i % 3 else "PL", "Steel", "active", "top", i * 1000)
+             for i in range(12_000)]
+    attrs = spark.createDataFrame(
+        sites, "installation_id string, account_holder string, nuts2 string, country string, sector string, status string, "
+        "rank_tier string, em_2025_t long")
+    chips = [(1, "plant", f"S{i}") for i in range(0, 20_000, 2)] + [(1, "country", "DE"), (1, "nuts2", "R1"), (1, "nuts2", "R2")]
+    chips += [(2, "holder", f"H{i}") for i in range(0, 700, 7)] + [(2, "holder", None), (2, "max_mt", "6"), (2, "country", "PL")]
+    chips += [(3, "country", None), (3, "sector", "Steel"), (4, "plant", "S5"), (4, "plant", "S5"), (4, "sector", "Steel")]
+    selections = spark.createDataFrame(chips, "selection_id int, field string, value string")
+    columns = {"plant": 0, "holder": 1, "nuts2": 2, "country": 3, "sector": 4}
+    expected = set()
+    for number in range(1, 5):
+        rules = {}
+        for _, field, value in (c for c in chips if c[0] == number):
+            rules.setdefault(field, set()).add(value)
+        limit = float(min(rules.pop("max_mt", {"inf"})))
+        for s in sites:
+            if s[7] / 1e6 <= limit and all(s[columns[f]] is not None and s[columns[f]] in v for f, v in rules.items()):
+                expected.add((number, s[0]))
+    got = [tuple(r) for r in select_sites(attrs, selections).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+    assert {n for n, _ in expected} == {1, 2, 4}
