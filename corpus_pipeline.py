@@ -84,10 +84,14 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes the documents as piece ids, each ended by the end id, and puts them in training order."""
-    rows = docs.select(F.struct("doc_id", "position").alias("doc_id"), "text")
+    """Encodes the documents as piece ids, each ended by the end id, in training order.
+
+    They are sorted before they are encoded: a range sort reads its input twice, and encoding keeps the order.
+    """
+    ordered = docs.select("doc_id", "position", "text").orderBy("position", "doc_id")
+    rows = ordered.select(F.struct("doc_id", "position").alias("doc_id"), "text")
     encoded = encode_documents(rows, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return encoded.select("doc_id.*", "ids", F.size("ids").alias("n_tokens")).orderBy("position", "doc_id")
+    return encoded.select("doc_id.*", "ids", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [
