@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.config import DEFAULT, Settings
-from siteledger.session import ensure_checkpoint_dir
+from siteledger.session import run_folder
 
 def _ordering(keys: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(k).desc() if d else F.col(k).asc() for k, d in keys]
@@ -46,13 +46,16 @@ def rank_rows(
         if running_sum:
             out = out.withColumn(running_col, F.lit(None).cast("double"))
         return out
-    # Written once, so that both uses below see the same ranges.
-    ensure_checkpoint_dir(df.sparkSession)
-    ranges = df.repartitionByRange(math.ceil(n / settings.rank_rows_per_bucket), *_ordering(keys))
-    b = ranges.withColumn("_bucket", F.spark_partition_id()).checkpoint()
+    # Written once, so that both uses below see the same ranges. The id counts up within a sorted range,
+    # with the number of the range in the bits above 33.
+    spark = df.sparkSession
+    ranges = df.repartitionByRange(math.ceil(n / settings.rank_rows_per_bucket), *_ordering(keys)).sortWithinPartitions(*_ordering(keys))
+    path = run_folder(spark, "ranges")
+    ranges.withColumn("_at", F.monotonically_increasing_id()).write.parquet(path)
+    b = spark.read.parquet(path).withColumn("_bucket", F.shiftright("_at", 33))
 
     group = list(partition_by)
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs = [F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first")]
     if running_sum:
         aggs.append(F.sum(F.col(running_sum).cast("double")).alias("_s"))
     counts = b.groupBy(*group, "_bucket").agg(*aggs)
@@ -60,18 +63,18 @@ def rank_rows(
     offsets = counts.select(
         *group,
         "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_n_before"),
         *([F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_s_before")] if running_sum else []),
     )
-    joined = b.join(offsets, [*group, "_bucket"], "inner")
-    w = Window.partitionBy(*group, "_bucket").orderBy(*_ordering(order))
-    out = joined.withColumn(rank_col, (F.col("_n_before") + F.row_number().over(w)).cast(rank_type))
+    # There are no more offsets than groups and ranges together, and the rows need not move again.
+    out = b.join(F.broadcast(offsets), [*group, "_bucket"], "inner").withColumn(rank_col, (F.col("_at") + F.col("_n_before")).cast(rank_type))
     if running_sum:
+        w = Window.partitionBy(*group, "_bucket").orderBy("_at")
         running = F.sum(F.col(running_sum).cast("double")).over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         out = out.withColumn(running_col, F.col("_s_before") + running)
-    return out.drop("_bucket", "_n_before", "_s_before")
+    return out.drop("_at", "_bucket", "_n_before", "_s_before")
 
 
 def exact_median(

@@ -66,6 +66,12 @@ def test_approximate_median_within_rank_bound(spark, base):
     assert ranks and min(abs(i + 1 - n / 2) for i in ranks) <= 0.01 * n + 1
 
 
+def test_yearly_status_moves_site_years_once(spark, base):
+    plan = Q.yearly_status(spark, base)._jdf.queryExecution().executedPlan().toString()
+    # Site-years are many times the sites: they are neither joined back to their ranks nor dealt by site again.
+    assert "SortMergeJoin" not in plan and "hashpartitioning(installation_id" not in plan
+
+
 def test_yearly_status_agrees_with_report_year(spark, base):
     per_year = {r.installation_id: r for r in Q.yearly_status(spark, base).where("year = 2025").collect()}
     classes = {r.installation_id: r for r in Q.classify_sites(spark, base).collect()}
