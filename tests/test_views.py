@@ -66,6 +66,11 @@ def test_approximate_median_within_rank_bound(spark, base):
     assert ranks and min(abs(i + 1 - n / 2) for i in ranks) <= 0.01 * n + 1
 
 
+def test_neighbours_are_counted_without_pairs(spark, base):
+    plan = Q.neighbour_counts(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1  # the sites with their sums
+
+
 def test_yearly_status_moves_site_years_once(spark, base):
     plan = Q.yearly_status(spark, base)._jdf.queryExecution().executedPlan().toString()
     # Site-years are many times the sites: they are neither joined back to their ranks nor dealt by site again.
