@@ -66,6 +66,11 @@ def test_approximate_median_within_rank_bound(spark, base):
     assert ranks and min(abs(i + 1 - n / 2) for i in ranks) <= 0.01 * n + 1
 
 
+def test_sites_that_meet_are_never_broadcast(spark, base):
+    plan = Q.neighbour_pairs(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_neighbours_are_counted_without_pairs(spark, base):
     plan = Q.neighbour_counts(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Join") == 1  # the sites with their sums
