@@ -60,8 +60,12 @@ def test_hot_site_profile(spark, hot):
 def test_hot_site_is_reduced_before_the_shuffle(spark, hot):
     m = SiteModel.from_dir(spark, hot)
     plan = m.extract._jdf.queryExecution().executedPlan().toString()
-    # The fold is a partial aggregate below the exchange, so a hot site is combined map-side.
     assert "partial_max" in plan and "partial_count" in plan
+    # Narrow panel rows are dealt by site first; both steps of the fold follow there, so that no task holds the wide
+    # states of sites that others hold too, and a hot site is one row before the join or any other shuffle.
+    fold = plan[plan.index("partial_max"):]
+    assert "REPARTITION_BY_COL" in fold and "REPARTITION_BY_COL" not in plan[:plan.index("partial_max")]
+    assert plan.count("Exchange hashpartitioning") <= plan.count("Scan parquet")
 
 
 def test_region_context_fails_without_its_inputs(spark, root, tmp_path):
