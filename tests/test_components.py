@@ -5,6 +5,7 @@ import random
 from tables import site, write_folder, year
 
 from siteledger.functions.components import connected_components
+from siteledger.operators.neighbours import industrial_clusters
 from siteledger.plans import queries as Q
 
 
@@ -52,3 +53,13 @@ def test_many_plants_at_one_position(spark, tmp_path):
     got = {r.id: (r.n_neighbours, r.mt_2025_neighbours and round(r.mt_2025_neighbours, 9)) for r in Q.neighbour_counts(spark, base).collect()}
     assert got["DE_0"] == (400, 0.104) and got["DE_300"] == (400, 0.105) and got["DE_900"] == (400, 0.1) and got["DE_901"] == (0, None)
     assert {r.cluster_size for r in Q.industrial_clusters(spark, base).collect()} == {401, 1}
+
+
+def test_cubes_are_linked_by_their_last_positions(spark):
+    # Made-up places: 200 in one spot, 200 about 27 km east of it, and one near the latter that the first 200 reach.
+    lat = [50.0 + k * 1e-6 for k in range(200)]
+    places = [(f"a{k:03}", x, 10.0) for k, x in enumerate(lat)] + [(f"b{k:03}", x, 10.38) for k, x in enumerate(lat)]
+    sites = lambda rows: spark.createDataFrame([(*r, 1e6) for r in rows], "installation_id string, lat double, lon double, em_2025_t double")
+    apart = {r.cluster_size for r in industrial_clusters(sites(places)).collect()}
+    joined = {r.cluster_size for r in industrial_clusters(sites([*places, ("c", 50.01, 10.34)])).collect()}
+    assert apart == {200} and joined == {401}
