@@ -2,9 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
 from tables import site, write_folder, year
 
 from siteledger.functions.components import connected_components
+from siteledger.operators.exports import write_selection_csvs
 from siteledger.operators.neighbours import industrial_clusters
 from siteledger.plans import queries as Q
 
@@ -63,3 +65,9 @@ def test_cubes_are_linked_by_their_last_positions(spark):
     apart = {r.cluster_size for r in industrial_clusters(sites(places)).collect()}
     joined = {r.cluster_size for r in industrial_clusters(sites([*places, ("c", 50.01, 10.34)])).collect()}
     assert apart == {200} and joined == {401}
+
+
+def test_selection_files_grow_with_the_rows(spark, tmp_path):
+    columns = [F.lit(1).alias("selection_id"), F.col("id").cast("string").alias("id"), F.col("id").cast("double").alias("mt_2025")]
+    write_selection_csvs(spark.range(400).select(*columns), str(tmp_path / "out"), rows_per_task=10)
+    assert len(list((tmp_path / "out").glob("selection_id=1/*.csv"))) > 30
