@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tables import site, write_folder, year
 
 from siteledger.functions.components import connected_components
+from siteledger.operators import neighbours
 from siteledger.operators.exports import write_selection_csvs
 from siteledger.operators.neighbours import industrial_clusters
 from siteledger.plans import queries as Q
@@ -67,6 +68,17 @@ def test_cubes_are_linked_by_their_last_positions(spark):
     assert apart == {200} and joined == {401}
 
 
+def test_dense_cubes_are_linked_without_comparing_all_places(spark, monkeypatch):
+    rng = random.Random(5)  # made-up places: 20,000 in a square of about 70 km
+    places = spark.createDataFrame([(50 + rng.random() * 0.65, 10 + rng.random()) for _ in range(20_000)], "lat double, lon double")
+    tile = neighbours._numbered(places, 25.0).toPandas().assign(own=True)
+    compared, near = [], neighbours._near
+    monkeypatch.setattr(neighbours, "_near", lambda lat, lon, p, q, km: compared.append(len(p) * len(q)) or near(lat, lon, p, q, km))
+    links = neighbours._links_of_tile(tile, 25.0)
+    assert set(smallest_members(links.values.tolist()).values()) == {tile["v"].min()}
+    assert len(links) == tile["v"].nunique() - 1 and sum(compared) < 50 * len(tile)
+
+
 def test_selection_files_grow_with_the_rows(spark, tmp_path):
     columns = [F.lit(1).alias("selection_id"), F.col("id").cast("string").alias("id"), F.col("id").cast("double").alias("mt_2025")]
     write_selection_csvs(spark.range(400).select(*columns), str(tmp_path / "out"), rows_per_task=10)
