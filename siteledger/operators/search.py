@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from siteledger.config import DEFAULT, Settings
 from siteledger.functions.columns import to_mt
-from siteledger.session import ensure_checkpoint_dir
+from siteledger.session import ensure_checkpoint_dir, run_folder
 
 GRAM = 3
+_MARK = "\0"
 
 
 def normalise_terms(terms: DataFrame) -> DataFrame:
@@ -58,18 +59,22 @@ def entities(sites: DataFrame, assignment: DataFrame, regions: DataFrame) -> Dat
     )
 
 
-def _grams(text: Column, length: Column) -> Column:
-    """Distinct substrings of the given length of a text; none of a shorter or missing one."""
-    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
-    return F.when(F.length(text) >= length, F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, length)))).otherwise(F.array().cast("array<string>"))
+def _grams(texts: DataFrame, text: str, sizes: Column) -> DataFrame:
+    """The rows once for each distinct substring (``gram``) of ``text`` that has one of the given lengths."""
+    size, start = F.col("_size"), F.col("_start")
+    rows = texts.withColumn("_size", F.explode(sizes)).where(F.length(text) >= size)
+    rows = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - size + 1))).withColumn("gram", F.substring(text, start, size))
+    return rows.where(F.call_function("instr", F.col(text), F.col("gram")) == start).drop("_size", "_start")
 
 
 def _indexed(entity_rows: DataFrame, grams: DataFrame) -> DataFrame:
-    """Entities once for each of the wanted substrings (``gram``, ``size``) that their label or key has."""
-    own = F.array_union(_grams(F.lower("label"), F.col("size")), _grams(F.lower("key"), F.col("size")))
-    sizes = F.explode(F.sequence(F.lit(1), F.lit(GRAM)))
-    rows = entity_rows.withColumn("size", sizes).join(grams.select("size").distinct(), "size", "left_semi").withColumn("gram", F.explode(own))
-    return rows.join(grams.select("gram").distinct(), "gram", "left_semi").drop("size")
+    """Entities once for each of the wanted substrings (``gram``) that their label or key has; ``grams`` adds its columns.
+
+    The lengths are looked up as one value. As a join they would be two or three keys, each with all entities in one task.
+    """
+    sizes = grams.agg(F.collect_set(F.length("gram"))).scalar()
+    text = F.concat_ws(_MARK, F.lower("label"), F.lower("key"))
+    return _grams(entity_rows.withColumn("text", text), "text", sizes).join(grams, "gram")
 
 
 def rarest_grams(entity_rows: DataFrame, terms: DataFrame) -> DataFrame:
@@ -77,21 +82,24 @@ def rarest_grams(entity_rows: DataFrame, terms: DataFrame) -> DataFrame:
 
     Terms with a substring that no entity has are left out: they match nothing.
     """
-    size = F.least(F.length("term"), F.lit(GRAM))
-    grams = terms.select("term", size.alias("size"), F.explode(_grams(F.col("term"), size)).alias("gram"))
-    found = _indexed(entity_rows, grams).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    grams = _grams(terms.select("term"), "term", F.array(F.least(F.length("term"), F.lit(GRAM))))
+    found = _indexed(entity_rows, grams.select("gram").distinct()).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     rated = grams.join(found, "gram", "left").select("term", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "gram").alias("g"))
     return rated.groupBy("term").agg(F.min("g").alias("g")).where("g.n > 0").select("term", "g.gram", F.col("g.n").alias("entities"))
 
 
 def search_entities(entity_rows: DataFrame, terms: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """``(term, kind, key, label, sites, mt_2025)`` for each distinct normalised term and matched entity."""
-    ensure_checkpoint_dir(entity_rows.sparkSession)
+    spark = entity_rows.sparkSession
+    ensure_checkpoint_dir(spark)
     entity_rows = entity_rows.checkpoint()  # counted first, then searched
-    chosen = rarest_grams(entity_rows, normalise_terms(terms)).checkpoint()
-    met = _indexed(entity_rows, chosen.withColumn("size", F.length("gram"))).join(chosen, "gram")
+    # Written as a table, whose size Spark knows: where it is small, the substrings of all entities need no shuffle.
+    folder = run_folder(spark, "search-terms")
+    rarest_grams(entity_rows, normalise_terms(terms)).write.parquet(folder)
+    met = _indexed(entity_rows, spark.read.parquet(folder).select("gram", "term")).where(F.contains(F.col("text"), F.col("term")))
+    # A term may hold the mark between label and key, and only then has to be looked up in each of them.
     hit = [F.coalesce(F.contains(F.lower(c), F.col("term")), F.lit(False)) for c in ("label", "key")]
-    return met.where(hit[0] | hit[1]).select("term", "kind", "key", "label", "sites", "mt_2025")
+    return met.where(~F.contains(F.col("term"), F.lit(_MARK)) | hit[0] | hit[1]).select("term", "kind", "key", "label", "sites", "mt_2025")
 
 
 # DuckDB cross-check SQL: every normalised term against every entity, with plain ``contains``.

@@ -1,6 +1,7 @@
 """Cell covers against tests of every edge, and search through each term's rarest substring."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -73,3 +74,17 @@ def test_terms_meet_entities_by_their_rarest_part(spark):
     found = {(r.term, r.key) for r in search_entities(entities, terms).collect()}
     expected = {(t, k) for t in {x.strip().lower() for x in texts if x and x.strip()} for _, k, n, _, _ in rows if t in (n or "").lower() or t in k.lower()}
     assert found == expected
+
+
+def test_entities_are_dealt_by_substrings_only(spark):
+    entities = spark.createDataFrame([("plant", "XX_1", "Öl\0Gas", 1, 0.5)], "kind string, key string, label string, sites bigint, mt_2025 double")
+    terms = spark.createDataFrame([(i, t) for i, t in enumerate(("gas", "l\0g", "s\0x", "x"))], "term_id bigint, term string")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent to every task
+    try:
+        found = search_entities(entities, terms)
+        keys = re.findall(r"hashpartitioning\((\w+)", found._jdf.queryExecution().executedPlan().toString())
+        assert set(keys) == {"gram"}  # by their lengths, all would meet in two or three tasks
+        assert sorted(r.term for r in found.collect()) == ["gas", "l\0g", "x"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
