@@ -44,7 +44,8 @@ class ExtractRefresh:
         merged = self.pub.info(versions[-1])["files"] if versions else []
         key = content_key(panel)
         if key not in merged:
-            state = extract.history_state(extract.clean_panel(panel, self.settings), self.settings)
+            rows = extract.measured_rows(extract.clean_panel(panel, self.settings), self.settings)
+            state = extract.history_state(rows, self.settings)
             if versions:
                 state = extract.merge_states(self.spark.read.parquet(self.pub.path(versions[-1])), state)
             versions.append(f"state-{len(versions):06d}")
