@@ -1,6 +1,6 @@
 """Keeps the extract up to date as panel files arrive, without folding earlier files again.
 
-The history of every site is kept as a table of maxima, sums and counts. A new file is folded on its own and
+The history of every site is kept as a table of maxima, sums and counts, those that the extract publishes. A new file is folded on its own and
 merged into that table, whose size follows the number of sites, not of panel rows. Each merge publishes a new
 version, and its marker records which files it holds. So a file that arrives again is recognised, and a
 refresh that stopped midway starts over from the last finished version.
@@ -44,8 +44,8 @@ class ExtractRefresh:
         merged = self.pub.info(versions[-1])["files"] if versions else []
         key = content_key(panel)
         if key not in merged:
-            rows = extract.measured_rows(extract.clean_panel(panel, self.settings), self.settings)
-            state = extract.history_state(rows, self.settings)
+            rows = extract.measured_rows(extract.clean_panel(panel, self.settings), self.settings, yearly=False)
+            state = extract.history_state(rows, self.settings, yearly=False)
             if versions:
                 state = extract.merge_states(self.spark.read.parquet(self.pub.path(versions[-1])), state)
             versions.append(f"state-{len(versions):06d}")
