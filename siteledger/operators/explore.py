@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from siteledger.config import DEFAULT, Settings
 from siteledger.operators.allocation import allocation_vs_emissions, project_phaseout
+from siteledger.operators.extract import SITE_KEY
 from siteledger.operators.ranking import rank_rows
 from siteledger.functions.columns import pct, rank_tier_of, to_mt
 
@@ -247,28 +248,33 @@ def viewport(selected: DataFrame, sites: DataFrame, selections: DataFrame, setti
     )
 
 
-def selection_yearly_series(selected: DataFrame, scoped_years: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per selection and trajectory year: tonnes, emitting and excluded rows of its sites.
+def selection_years(selected: DataFrame, sites: DataFrame, clean: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per selection and year of a trajectory or allocation: ``em``, ``alloc`` (positive only), ``n_emitting`` and ``n_excluded`` over the rows of its sites.
 
-    The panel is folded to one row per site and year before the join, so a site that belongs to many
-    selections multiplies folded rows, not raw ones.
+    Panel rows are summed for each set of selections that some site belongs to, and only these sums are dealt out to
+    the selections. So a site that belongs to many of them has its panel rows read once.
     """
-    y0, y1 = settings.trajectory_years
-    yrs = scoped_years.where(F.col("yr").between(y0, y1)).select(
-        "installation_id", "yr", "em_sum", "n_pos", "n_excluded"
-    )
-    j = selected.join(yrs, "installation_id", "inner")
-    return j.groupBy("selection_id", F.col("yr").cast("int").alias("year")).agg(
-        F.sum("em_sum").cast("long").alias("tonnes"),
-        F.sum("n_pos").cast("long").alias("n_emitting"),
-        F.sum("n_excluded").cast("long").alias("n_excluded"),
+    sets = selected.groupBy("installation_id").agg(F.sort_array(F.collect_list("selection_id")).alias("selections"))
+    members = sites.select(*SITE_KEY, "installation_id").join(sets, "installation_id").drop("installation_id")
+    count = lambda condition: F.when(condition, 1).otherwise(0)
+    em, alloc = F.col("em"), F.col("alloc")
+    sums = {"em": em, "alloc": F.when(alloc > 0, alloc), "n_emitting": count(em > 0), "n_excluded": count(F.col("ex"))}
+    # Sites are few beside their panel rows, so these need not be sorted to meet them.
+    rows = clean.where(F.col("yr").between(*settings.trajectory_years) | F.col("yr").between(*settings.allocation_years))
+    of_sets = rows.join(members.hint("shuffle_hash"), list(SITE_KEY)).groupBy("selections", "yr").agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    return of_sets.select(F.explode("selections").alias("selection_id"), "yr", *sums).groupBy("selection_id", "yr").agg(*[F.sum(n).alias(n) for n in sums])
+
+
+def selection_yearly_series(years: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per selection and trajectory year: tonnes, emitting and excluded rows of its sites, from :func:`selection_years`."""
+    return years.where(F.col("yr").between(*settings.trajectory_years)).select(
+        "selection_id", F.col("yr").cast("int").alias("year"), F.col("em").cast("long").alias("tonnes"), "n_emitting", "n_excluded"
     )
 
 
-def selection_allocation(selected: DataFrame, scoped_years: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Per selection and year of the allocation window: emitted against freely allocated tonnes of its sites."""
-    folded = scoped_years.select("installation_id", "yr", F.col("em_sum").alias("em"), F.col("alloc_sum_pos").alias("alloc"))
-    return allocation_vs_emissions(selected.join(folded, "installation_id"), ("selection_id",), settings)
+def selection_allocation(years: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per selection and year of the allocation window: emitted against allocated tonnes, from :func:`selection_years`."""
+    return allocation_vs_emissions(years, ("selection_id",), settings)
 
 
 def selection_phaseout(selected: DataFrame, sites_alloc: DataFrame, selections: DataFrame, factors: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -135,6 +135,11 @@ class SiteModel:
         """``(selection_id, installation_id)`` of every saved selection."""
         return explore.select_sites(self.site_attrs, self.tables.selections, self.settings)
 
+    @cached_property
+    def selection_years(self) -> DataFrame:
+        """Emissions, allocation and exclusions per saved selection and panel year."""
+        return explore.selection_years(self.selected, self.extract, self.clean, self.settings)
+
     @cached_property
     def kpis(self) -> DataFrame:
         return explore.selection_kpis(self.selected, self.sites_alloc, self.tables.selections)

@@ -385,7 +385,7 @@ def viewport(spark: SparkSession, base_dir: str) -> DataFrame:
 def selection_yearly_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per selection and trajectory year: reported tonnes, emitting and excluded rows of its sites."""
     m = _model(spark, base_dir)
-    return explore.selection_yearly_series(m.selected, m.scoped_years, m.settings)
+    return explore.selection_yearly_series(m.selection_years, m.settings)
 
 
 def selection_top_sites(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -397,7 +397,7 @@ def selection_top_sites(spark: SparkSession, base_dir: str) -> DataFrame:
 def selection_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per selection and year: emitted against freely allocated tonnes of its sites, coverage and balance."""
     m = _model(spark, base_dir)
-    return explore.selection_allocation(m.selected, m.scoped_years, m.settings)
+    return explore.selection_allocation(m.selection_years, m.settings)
 
 
 def selection_phaseout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -415,7 +415,7 @@ def area_cards(spark: SparkSession, base_dir: str) -> DataFrame:
 def compare_yearly_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paired yearly tonnes of both sides of every comparison."""
     m = _model(spark, base_dir)
-    return explore.compare_yearly_series(explore.selection_yearly_series(m.selected, m.scoped_years, m.settings), m.tables.comparisons)
+    return explore.compare_yearly_series(explore.selection_yearly_series(m.selection_years, m.settings), m.tables.comparisons)
 
 
 def compare_context(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -429,12 +429,13 @@ def build_selection_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lines of every selection's one-page report, also written as one document per selection."""
     m = _model(spark, base_dir)
     m.__dict__["selected"] = m.selected.checkpoint()  # read by every section
+    m.__dict__["selection_years"] = m.selection_years.checkpoint()  # one pass over the panel for series and allocation
     lines = selection_reports.report_lines(
         m.tables.selections,
         m.kpis,
         explore.breakdown(m.selected, m.site_attrs),
-        explore.selection_yearly_series(m.selected, m.scoped_years, m.settings),
-        explore.selection_allocation(m.selected, m.scoped_years, m.settings),
+        explore.selection_yearly_series(m.selection_years, m.settings),
+        explore.selection_allocation(m.selection_years, m.settings),
         explore.selection_phaseout(m.selected, m.sites_alloc, m.tables.selections, m.tables.phaseout, m.settings),
         explore.selection_top_sites(m.selected, m.sites, m.settings),
     ).checkpoint()

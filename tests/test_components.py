@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tables import site, write_folder, year
 
 from siteledger.functions.components import connected_components
-from siteledger.operators import neighbours
+from siteledger.operators import explore, neighbours
 from siteledger.operators.exports import write_selection_csvs
 from siteledger.operators.neighbours import industrial_clusters
 from siteledger.plans import queries as Q
@@ -83,3 +83,14 @@ def test_selection_files_grow_with_the_rows(spark, tmp_path):
     columns = [F.lit(1).alias("selection_id"), F.col("id").cast("string").alias("id"), F.col("id").cast("double").alias("mt_2025")]
     write_selection_csvs(spark.range(400).select(*columns), str(tmp_path / "out"), rows_per_task=10)
     assert len(list((tmp_path / "out").glob("selection_id=1/*.csv"))) > 30
+
+
+def test_panel_rows_are_summed_before_they_are_dealt_out_to_selections(spark):
+    selected = spark.createDataFrame([(1, "XX_1"), (2, "XX_1"), (3, "XX_1"), (3, "XX_2")], "selection_id bigint, installation_id string")
+    sites = spark.createDataFrame([("XX", k, f"XX_{k}") for k in (1, 2, 3)], "registry_code string, installation_identifier bigint, installation_id string")
+    rows = [("XX", 1, 2024, 5, 7, True), ("XX", 1, 2024, 5, 0, None), ("XX", 2, 2024, 0, None, False), ("XX", 2, 2013, None, 3, None), ("XX", 3, 2024, 9, 9, True), ("XX", 1, 2005, 1, 1, True)]
+    clean = spark.createDataFrame(rows, "registry_code string, installation_identifier bigint, yr int, em bigint, alloc bigint, ex boolean")
+    years = explore.selection_years(selected, sites, clean)
+    assert sorted(map(tuple, years.collect()), key=lambda r: r[:2]) == [(1, 2024, 10, 7, 2, 1), (2, 2024, 10, 7, 2, 1), (3, 2013, None, 3, 0, 0), (3, 2024, 10, 7, 2, 1)]
+    plan = years._jdf.queryExecution().optimizedPlan().toString()  # read from the result down to the scans
+    assert plan.index("explode(selections") < plan.index("Aggregate [selections") < plan.index("Join Inner")
