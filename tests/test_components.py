@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tables import site, write_folder, year
 
 from siteledger.functions.components import connected_components
-from siteledger.operators import explore, neighbours
+from siteledger.operators import explore, exports, neighbours
 from siteledger.operators.exports import write_selection_csvs
 from siteledger.operators.neighbours import industrial_clusters
 from siteledger.plans import queries as Q
@@ -85,6 +85,16 @@ def test_selection_files_grow_with_the_rows(spark, tmp_path):
     assert len(list((tmp_path / "out").glob("selection_id=1/*.csv"))) > 30
 
 
+def test_selection_rows_move_before_their_numbers_become_decimals(spark, tmp_path, monkeypatch):
+    plans, ready = [], exports.csv_ready
+    monkeypatch.setattr(exports, "csv_ready", lambda t: plans.append(t._jdf.queryExecution().logical().toString()) or ready(t))
+    rows = spark.createDataFrame([(1, "a", 1e-6), (1, "b", None), (1, "c", 2.5), (1, "d", 2.5), (2, "a", 1e-6)], "selection_id bigint, id string, mt_2025 double")
+    write_selection_csvs(rows, str(tmp_path / "out"), rows_per_task=2)
+    assert "RepartitionByExpression" in plans[0]
+    files = sorted((tmp_path / "out").glob("selection_id=1/*.csv"))
+    assert [line for f in files for line in f.read_text().splitlines()[1:]] == ["c,2.500000", "d,2.500000", "a,0.000001", "b,"]
+
+
 def test_panel_rows_are_summed_before_they_are_dealt_out_to_selections(spark):
     selected = spark.createDataFrame([(1, "XX_1"), (2, "XX_1"), (3, "XX_1"), (3, "XX_2")], "selection_id bigint, installation_id string")
     sites = spark.createDataFrame([("XX", k, f"XX_{k}") for k in (1, 2, 3)], "registry_code string, installation_identifier bigint, installation_id string")
